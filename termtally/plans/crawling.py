@@ -52,9 +52,13 @@ class CrawlState:
     pages: DataFrame
     boards: DataFrame
     categories: DataFrame
+    saved_index: DataFrame | None = None
 
     @cached_property
     def index(self) -> DataFrame:
+        """The crawl index, parsed once per run (or read from saved progress)."""
+        if self.saved_index is not None:
+            return self.saved_index
         return materialize(page_scan.index_pages(self.pages))
 
     @cached_property
