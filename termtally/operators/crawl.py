@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termtally.operators import chains
 from termtally.functions.urls import category_from_url, strip_fragment, url_kind, url_origin, url_path
 from termtally.workspace import bounded_broadcast, materialize
 
@@ -18,6 +19,8 @@ from termtally.workspace import bounded_broadcast, materialize
 MAX_CATEGORIES = 100_000
 # Re-materialize the visited set every this many traversal rounds to keep plans short.
 COMPACT_EVERY = 8
+# Next-page chains are followed breadth-first for this many rounds, then by doubling.
+BREADTH_FIRST_ROUNDS = 24
 
 
 def seed_urls(boards: DataFrame, categories: DataFrame, first_page: str = "?page=1") -> DataFrame:
@@ -91,21 +94,34 @@ def _frontier_step(frontier: DataFrame, edges: DataFrame, carry: list[str]) -> D
 
 
 def traverse(start: DataFrame, edges: DataFrame, carry: list[str]) -> DataFrame:
+    """Breadth-first reach to the end; see ``traverse_rounds``."""
+    reached, _ = traverse_rounds(start, edges, carry, None)
+    return reached
+
+
+def traverse_rounds(
+    start: DataFrame, edges: DataFrame, carry: list[str], max_rounds: int | None
+) -> tuple[DataFrame, DataFrame | None]:
     """Breadth-first reach over ``edges`` (src, dst) from ``start`` (carry..., url).
 
     Returns (carry..., url, depth) with the fewest steps from the start rows sharing
     the same ``carry`` values.  Each round joins only the new frontier with the edge
     table and removes pairs already reached, so cycles end.  Frontier and visited set
     are checkpointed to the shared checkpoint folder every round, so lineage stays
-    short and a lost executor costs at most one round.  There is no round limit: the
-    loop ends when a round reaches nothing new.
+    short and a lost executor costs at most one round.  Without ``max_rounds`` the loop
+    ends when a round reaches nothing new; with it, the rows reached so far and the
+    unfinished frontier (or None) are returned after that many rounds.
     """
     keys = [*carry, "url"]
     frontier = materialize(start.select(*keys).distinct().withColumn("depth", F.lit(0)))
     pieces = [frontier]
     visited = frontier.select(*keys)
     depth = 0
+    unfinished = None
     while True:
+        if max_rounds is not None and depth >= max_rounds:
+            unfinished = frontier
+            break
         depth += 1
         step = (
             _frontier_step(frontier, edges, carry)
@@ -124,7 +140,7 @@ def traverse(start: DataFrame, edges: DataFrame, carry: list[str]) -> DataFrame:
     reached = pieces[0]
     for piece in pieces[1:]:
         reached = reached.unionByName(piece)
-    return reached.withColumn("depth", F.col("depth").cast("int"))
+    return reached.withColumn("depth", F.col("depth").cast("int")), unfinished
 
 
 def pagination_edges(latest_by_key: DataFrame, nexts: DataFrame) -> DataFrame:
@@ -143,7 +159,17 @@ def pagination_reach(seeds: DataFrame, latest_by_key: DataFrame, nexts: DataFram
         .select(F.col("url").alias("seed_url"), "job_category", strip_fragment("url").alias("url"))
         .join(fetched, "url", "left_semi")
     )
-    reached = traverse(start, pagination_edges(latest_by_key, nexts), ["seed_url", "job_category"])
+    carry = ["seed_url", "job_category"]
+    edges = pagination_edges(latest_by_key, nexts)
+    reached, frontier = traverse_rounds(start, edges, carry, BREADTH_FIRST_ROUNDS)
+    if frontier is not None:
+        # Long chains: finish the walks from the frontier by pointer doubling.
+        rest = chains.walk_chains(frontier.select(*carry, "url"), edges, carry)
+        at = frontier.select(*carry, "url", F.col("depth").alias("base"))
+        continued = rest.join(at.withColumnRenamed("url", "from_url"), carry, "inner")
+        # Each seed has one frontier page, so the join on the seed adds its depth.
+        continued = continued.select(*carry, "url", (F.col("depth") + F.col("base")).cast("int").alias("depth"))
+        reached = reached.unionByName(continued).groupBy(*carry, "url").agg(F.min("depth").alias("depth"))
     return reached.select("seed_url", "job_category", "url", "depth")
 
 

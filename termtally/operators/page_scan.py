@@ -233,6 +233,19 @@ _INDEX_SCHEMA = (
 )
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Give the parse at least one task per core.
+
+    A large crawl is read in many splits and is parsed where it is read.  Only when the
+    scan yields fewer splits than the session has cores (a small crawl stored in a few
+    files) are the rows dealt round-robin over that many tasks first.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def index_pages(
     pages: DataFrame, kinds: Sequence[str] = ("link", "next", "tag"), rules: ScanRules = ScanRules()
 ) -> DataFrame:
@@ -243,13 +256,15 @@ def index_pages(
     map-side in Arrow batches, so the HTML is read once and never shuffled; everything
     downstream (latest fetches, links, pagination, tags) works on this narrow table.
     """
-    source = pages.select(
-        "page_id",
-        "url",
-        "board_id",
-        F.unix_micros("fetched_at").alias("fetched_us"),
-        "http_status",
-        "html",
+    source = spread_for_parsing(
+        pages.select(
+            "page_id",
+            "url",
+            "board_id",
+            F.unix_micros("fetched_at").alias("fetched_us"),
+            "http_status",
+            "html",
+        )
     )
     scanned = source.mapInPandas(_index_batches(tuple(kinds), rules), _INDEX_SCHEMA)
     return scanned.select(

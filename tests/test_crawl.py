@@ -172,3 +172,29 @@ def test_odd_tables_run(spark, data_root):
     odd = f"{data_root}/odd"
     assert crawling.harvest_mentions(spark, odd).count() > 0
     assert crawling.unreachable_listing_pages(spark, odd).count() >= 0
+
+
+@pytest.mark.parametrize("rounds", [0, 3])
+def test_pagination_reach_by_doubling_matches_brute_force(spark, sf001, monkeypatch, rounds):
+    monkeypatch.setattr(crawl, "BREADTH_FIRST_ROUNDS", rounds)
+    test_pagination_reach_matches_brute_force(spark, sf001)
+
+
+def test_walk_chains_with_cycles_tails_and_dead_ends(spark):
+    from termtally.operators import chains
+
+    # A made-up link graph: a tail into a 3-cycle, a self loop, a dead-end chain, a 2-cycle.
+    nxt = {"a": "b", "b": "c", "c": "d", "d": "e", "e": "c", "s": "s", "p": "q", "q": "r",
+           "x": "y", "y": "x", "t": "x"}
+    edges = spark.createDataFrame(list(nxt.items()), "src string, dst string")
+    starts = ["a", "c", "s", "p", "r", "t", "y"]
+    got = {(r.seed, r.url, r.depth) for r in chains.walk_chains(
+        spark.createDataFrame([(u, u) for u in starts], "seed string, url string"), edges, ["seed"]).collect()}
+    expected = set()
+    for s in starts:
+        seen, node, d = set(), s, 0
+        while node is not None and node not in seen:
+            seen.add(node)
+            expected.add((s, node, d))
+            node, d = nxt.get(node), d + 1
+    assert got == expected
