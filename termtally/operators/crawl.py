@@ -19,8 +19,10 @@ from termtally.workspace import bounded_broadcast, materialize
 MAX_CATEGORIES = 100_000
 # Re-materialize the visited set every this many traversal rounds to keep plans short.
 COMPACT_EVERY = 8
-# Next-page chains are followed breadth-first for this many rounds, then by doubling.
-BREADTH_FIRST_ROUNDS = 24
+# Next-page chains are followed 2^PATH_STEP_LOG pages per round for this many rounds,
+# then by doubling.
+PATH_STEP_LOG = 3
+BREADTH_FIRST_ROUNDS = 16
 
 
 def seed_urls(boards: DataFrame, categories: DataFrame, first_page: str = "?page=1") -> DataFrame:
@@ -161,7 +163,7 @@ def pagination_reach(seeds: DataFrame, latest_by_key: DataFrame, nexts: DataFram
     )
     carry = ["seed_url", "job_category"]
     edges = pagination_edges(latest_by_key, nexts)
-    reached, frontier = traverse_rounds(start, edges, carry, BREADTH_FIRST_ROUNDS)
+    reached, frontier = chains.walk_rounds(start, edges, carry, PATH_STEP_LOG, BREADTH_FIRST_ROUNDS)
     if frontier is not None:
         # Long chains: finish the walks from the frontier by pointer doubling.
         rest = chains.walk_chains(frontier.select(*carry, "url"), edges, carry)

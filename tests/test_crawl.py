@@ -198,3 +198,30 @@ def test_walk_chains_with_cycles_tails_and_dead_ends(spark):
             expected.add((s, node, d))
             node, d = nxt.get(node), d + 1
     assert got == expected
+
+
+@pytest.mark.parametrize("log_step,rounds", [(0, 2), (1, 1), (2, 5), (3, 16)])
+def test_walk_rounds_then_doubling_with_cycles_tails_and_dead_ends(spark, log_step, rounds):
+    from termtally.operators import chains
+
+    # A made-up link graph: a long tail into a 3-cycle, a self loop, a dead-end chain, a 2-cycle.
+    nxt = {f"n{i}": f"n{i + 1}" for i in range(12)}
+    nxt.update({"n12": "c0", "c0": "c1", "c1": "c2", "c2": "c0", "s": "s", "p": "q", "q": "r", "x": "y", "y": "x", "t": "x"})
+    edges = spark.createDataFrame(list(nxt.items()), "src string, dst string")
+    starts = ["n0", "n5", "c1", "s", "p", "r", "t", "y"]
+    start = spark.createDataFrame([(u, u) for u in starts], "seed string, url string")
+    reached, frontier = chains.walk_rounds(start, edges, ["seed"], log_step, rounds)
+    got = {(r.seed, r.url): r.depth for r in reached.collect()}
+    if frontier is not None:
+        rest = chains.walk_chains(frontier.select("seed", "url"), edges, ["seed"])
+        base = {r.seed: r.depth for r in frontier.collect()}
+        for r in rest.collect():
+            key = (r.seed, r.url)
+            got[key] = min(got.get(key, 1 << 30), r.depth + base[r.seed])
+    expected = {}
+    for s in starts:
+        node, d = s, 0
+        while node is not None and (s, node) not in expected:
+            expected[(s, node)] = d
+            node, d = nxt.get(node), d + 1
+    assert got == expected
