@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtally.operators import chains
+from termtally.operators import chains, page_scan
 from termtally.functions.urls import category_from_url, strip_fragment, url_kind, url_origin, url_path
-from termtally.workspace import bounded_broadcast, materialize
+from termtally.workspace import DEFAULT_BROADCAST_ROWS, bounded_broadcast, materialize
 
 # A category list longer than this is not a category list; seeds refuse it.
 MAX_CATEGORIES = 100_000
@@ -291,3 +291,60 @@ def board_summary(boards: DataFrame, fetch_rows: DataFrame) -> DataFrame:
         "first_fetch",
         "last_fetch",
     )
+
+
+def refetched_ends(fetch_rows: DataFrame) -> DataFrame:
+    """(url, first_page_id, last_page_id): URLs with two or more successful fetches.
+
+    ``fetch_rows`` (page_id, url, fetched_at) holds only fetches with status 200 and a
+    body.  First and last are ordered by fetched_at, then page_id; one narrow aggregate
+    with a map-side partial step, so an often refetched URL is combined before the shuffle.
+    """
+    order = F.struct("fetched_at", "page_id")
+    ends = fetch_rows.groupBy("url").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min_by("page_id", order).alias("first_page_id"),
+        F.max_by("page_id", order).alias("last_page_id"),
+    )
+    return ends.where(F.col("n") >= 2).select("url", "first_page_id", "last_page_id")
+
+
+def tag_set_changes(ends: DataFrame, tags: DataFrame) -> DataFrame:
+    """(url, skill, change): tags only in the last fetch are 'added', only in the first 'removed'.
+
+    ``tags`` (page_id, skill) may hold other pages too; only the two ends of each URL
+    are used, and empty tag texts are ignored.  Each side is a set, so repeats count once.
+    """
+    sides = ends.select(
+        "url",
+        F.inline(
+            F.array(
+                F.struct(F.col("first_page_id").alias("page_id"), F.lit(False).alias("is_last")),
+                F.struct(F.col("last_page_id").alias("page_id"), F.lit(True).alias("is_last")),
+            )
+        ),
+    )
+    texts = tags.where(F.col("skill") != "").select("page_id", "skill").distinct()
+    per_skill = sides.join(texts, "page_id").groupBy("url", "skill").agg(
+        F.max(~F.col("is_last")).alias("in_first"), F.max("is_last").alias("in_last")
+    )
+    return per_skill.where(F.col("in_first") != F.col("in_last")).select(
+        "url", "skill", F.when(F.col("in_last"), F.lit("added")).otherwise(F.lit("removed")).alias("change")
+    )
+
+
+def refetch_tag_changes(pages: DataFrame) -> DataFrame:
+    """(url, skill, change) for URLs with two or more successful fetches (status 200, a body).
+
+    The two ends of each refetched URL are chosen from narrow columns.  When their page
+    ids are few enough to broadcast (checked by counting), only those pages are parsed;
+    otherwise every successful page is parsed where it is read and the narrow tag rows
+    are joined, so page bodies never cross a shuffle either way.
+    """
+    ok = pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
+    ends = materialize(refetched_ends(ok.select("page_id", "url", "fetched_at")))
+    chosen = ends.select(F.explode(F.array("first_page_id", "last_page_id")).alias("page_id"))
+    if chosen.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS:
+        ok = ok.join(F.broadcast(chosen), "page_id", "left_semi")
+    tags = requirement_tags(page_scan.index_pages(ok, kinds=("tag",)))
+    return tag_set_changes(ends, tags)

@@ -218,3 +218,8 @@ def crawl_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
 def harvest_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Skill mentions harvested from the stored crawl: (skill, job_category)."""
     return crawl_state(spark, tables_dir).mentions()
+
+
+def refetch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requirement tags added or removed between a posting's first and latest successful fetch."""
+    return crawl.refetch_tag_changes(tables.crawl_pages(spark, tables_dir))

@@ -225,3 +225,56 @@ def test_walk_rounds_then_doubling_with_cycles_tails_and_dead_ends(spark, log_st
             expected[(s, node)] = d
             node, d = nxt.get(node), d + 1
     assert got == expected
+
+
+def test_refetch_tag_changes_on_made_up_fetches(spark):
+    t0 = dt.datetime(2026, 1, 5)
+
+    def tags(*texts):
+        return "".join(TAG.format(x) for x in texts)
+
+    # Made-up fetches: (page_id, url path, minutes after t0, status, html)
+    rows = [
+        (1, "/job/a", 0, 200, tags("Java", "SQL", "SQL", " ")),
+        (2, "/job/a", 5, 200, tags("Kotlin", "Kotlin")),
+        (3, "/job/a", 9, 200, tags("SQL", "Go", "Java")),  # the last fetch of /job/a
+        (4, "/job/a", 20, 500, tags("Rust")),  # failed: not a successful fetch
+        (5, "/job/a", 30, 200, None),  # no body: not a successful fetch
+        (6, "/job/b", 0, 200, tags("Python")),
+        (7, "/job/b", 1, 200, tags(" Python ")),  # equal sets give no row
+        (8, "/job/c", 0, 200, tags("Scala")),  # fetched once
+        (10, "/job/d", 3, 200, tags("sql")),
+        (9, "/job/d", 3, 200, tags("SQL")),  # same time: page_id orders, 9 is first
+        (11, "/job/e", 0, 200, ""),
+        (12, "/job/e", 1, 200, tags("C#")),
+    ]
+    pages = spark.createDataFrame(
+        [(i, ORIGIN + p, 1, t0 + dt.timedelta(minutes=m), s, "text/html", h) for i, p, m, s, h in rows],
+        "page_id long, url string, board_id long, fetched_at timestamp, http_status int, content_type string, html string",
+    )
+    got = {tuple(r) for r in crawl.refetch_tag_changes(pages).collect()}
+    assert got == {
+        (ORIGIN + "/job/a", "Go", "added"),
+        (ORIGIN + "/job/d", "sql", "added"),
+        (ORIGIN + "/job/d", "SQL", "removed"),
+        (ORIGIN + "/job/e", "C#", "added"),
+    }
+
+
+def test_refetch_changes_match_brute_force(spark, sf001):
+    per_page = defaultdict(set)
+    for r in crawling.requirement_tags(spark, sf001).collect():
+        if r.skill != "":
+            per_page[r.page_id].add(r.skill)
+    ok = spark.read.parquet(f"{sf001}/crawl_pages.parquet").where("http_status = 200 and html is not null")
+    fetches = defaultdict(list)
+    for r in ok.select("page_id", "url", "fetched_at").collect():
+        fetches[r.url].append((r.fetched_at, r.page_id))
+    expected = set()
+    for url, fs in fetches.items():
+        if len(fs) >= 2:
+            first, last = per_page[min(fs)[1]], per_page[max(fs)[1]]
+            expected |= {(url, s, "added") for s in last - first} | {(url, s, "removed") for s in first - last}
+    got = crawling.refetch_changes(spark, sf001).collect()
+    assert len(got) == len({tuple(r) for r in got})
+    assert {tuple(r) for r in got} == expected
