@@ -17,8 +17,6 @@ from termtally.workspace import DEFAULT_BROADCAST_ROWS, bounded_broadcast, mater
 
 # A category list longer than this is not a category list; seeds refuse it.
 MAX_CATEGORIES = 100_000
-# Re-materialize the visited set every this many traversal rounds to keep plans short.
-COMPACT_EVERY = 8
 # Next-page chains are followed 2^PATH_STEP_LOG pages per round for this many rounds,
 # then by doubling.
 PATH_STEP_LOG = 3
@@ -91,60 +89,6 @@ def requirement_tags(index: DataFrame) -> DataFrame:
     return index.where(F.col("kind") == "tag").select("page_id", "url", "pos", F.col("value").alias("skill"))
 
 
-def _frontier_step(frontier: DataFrame, edges: DataFrame, carry: list[str]) -> DataFrame:
-    return frontier.join(edges, frontier["url"] == edges["src"]).select(*carry, F.col("dst").alias("url"))
-
-
-def traverse(start: DataFrame, edges: DataFrame, carry: list[str]) -> DataFrame:
-    """Breadth-first reach to the end; see ``traverse_rounds``."""
-    reached, _ = traverse_rounds(start, edges, carry, None)
-    return reached
-
-
-def traverse_rounds(
-    start: DataFrame, edges: DataFrame, carry: list[str], max_rounds: int | None
-) -> tuple[DataFrame, DataFrame | None]:
-    """Breadth-first reach over ``edges`` (src, dst) from ``start`` (carry..., url).
-
-    Returns (carry..., url, depth) with the fewest steps from the start rows sharing
-    the same ``carry`` values.  Each round joins only the new frontier with the edge
-    table and removes pairs already reached, so cycles end.  Frontier and visited set
-    are checkpointed to the shared checkpoint folder every round, so lineage stays
-    short and a lost executor costs at most one round.  Without ``max_rounds`` the loop
-    ends when a round reaches nothing new; with it, the rows reached so far and the
-    unfinished frontier (or None) are returned after that many rounds.
-    """
-    keys = [*carry, "url"]
-    frontier = materialize(start.select(*keys).distinct().withColumn("depth", F.lit(0)))
-    pieces = [frontier]
-    visited = frontier.select(*keys)
-    depth = 0
-    unfinished = None
-    while True:
-        if max_rounds is not None and depth >= max_rounds:
-            unfinished = frontier
-            break
-        depth += 1
-        step = (
-            _frontier_step(frontier, edges, carry)
-            .distinct()
-            .join(visited, keys, "left_anti")
-            .withColumn("depth", F.lit(depth))
-        )
-        step = materialize(step)
-        if step.isEmpty():
-            break
-        pieces.append(step)
-        visited = visited.unionByName(step.select(*keys))
-        if depth % COMPACT_EVERY == 0:
-            visited = materialize(visited)
-        frontier = step
-    reached = pieces[0]
-    for piece in pieces[1:]:
-        reached = reached.unionByName(piece)
-    return reached.withColumn("depth", F.col("depth").cast("int")), unfinished
-
-
 def pagination_edges(latest_by_key: DataFrame, nexts: DataFrame) -> DataFrame:
     """(src, dst): next-page links of usable latest contents that point at fetched URLs."""
     sources = latest_by_key.where(usable(latest_by_key)).select(F.col("key").alias("src"), "page_id")
@@ -232,24 +176,28 @@ def harvest(owner: DataFrame, latest_exact: DataFrame, tags: DataFrame) -> DataF
     return pages.join(tags.select("page_id", "skill"), "page_id").select("skill", "job_category")
 
 
-def closure_edges(latest_by_key: DataFrame, nexts: DataFrame, links: DataFrame) -> DataFrame:
-    """(src, dst): next-page and posting links of every usable latest content, to fetched URLs."""
+def posting_edges(latest_by_key: DataFrame, links: DataFrame) -> DataFrame:
+    """(src, dst): posting links of usable latest contents that point at fetched URLs."""
     sources = latest_by_key.where(usable(latest_by_key)).select(F.col("key").alias("src"), "page_id")
-    out = nexts.where(F.col("next_url").isNotNull()).select("page_id", F.col("next_url").alias("dst")).unionByName(
-        links.select("page_id", F.col("posting_url").alias("dst"))
-    )
-    targets = out.select("page_id", strip_fragment("dst").alias("dst"))
+    targets = links.select("page_id", strip_fragment("posting_url").alias("dst"))
     fetched = latest_by_key.select(F.col("key").alias("dst"))
-    return materialize(sources.join(targets, "page_id").select("src", "dst").distinct().join(fetched, "dst", "left_semi"))
+    return sources.join(targets, "page_id").select("src", "dst").distinct().join(fetched, "dst", "left_semi")
 
 
 def crawl_closure(seeds: DataFrame, latest_by_key: DataFrame, nexts: DataFrame, links: DataFrame) -> DataFrame:
-    """(url, depth, kind): every fetched page a full crawl from the seeds would visit."""
+    """(url, depth, kind): every fetched page a full crawl from the seeds would visit.
+
+    The crawl follows next-page and posting links of usable latest contents; depth is
+    the fewest link steps from any seed.  Next-page chains are crossed eight pages per
+    round (see ``chains.fewest_steps``), posting links one step at a time.
+    """
     fetched = latest_by_key.select(F.col("key").alias("url"))
     start = seeds.where(F.col("url").isNotNull()).select(strip_fragment("url").alias("url")).join(
         fetched, "url", "left_semi"
     )
-    reached = traverse(start, closure_edges(latest_by_key, nexts, links), [])
+    next_edges = pagination_edges(latest_by_key, nexts)
+    other = materialize(posting_edges(latest_by_key, links).join(next_edges, ["src", "dst"], "left_anti"))
+    reached = chains.fewest_steps(start, next_edges, other, PATH_STEP_LOG)
     return reached.select("url", "depth", url_kind("url").alias("kind"))
 
 

@@ -278,3 +278,32 @@ def test_refetch_changes_match_brute_force(spark, sf001):
     got = crawling.refetch_changes(spark, sf001).collect()
     assert len(got) == len({tuple(r) for r in got})
     assert {tuple(r) for r in got} == expected
+
+
+@pytest.mark.parametrize("log_step", [0, 1, 3])
+def test_fewest_steps_matches_breadth_first_search(spark, log_step):
+    from termtally.operators import chains
+
+    # A made-up site: two long next-page chains, one ending in a cycle, with other links
+    # that enter a chain midway, skip ahead, point back and lead to pages without links.
+    nxt = {f"a{i}": f"a{i + 1}" for i in range(30)}
+    nxt.update({f"b{i}": f"b{i + 1}" for i in range(20)})
+    nxt.update({"b20": "b15", "s": "s"})
+    other = [("a0", "b7"), ("a2", "p1"), ("b7", "a25"), ("a25", "p2"), ("a29", "a3"), ("p2", "b19"),
+             ("b19", "b3"), ("p1", "p3"), ("s", "p3"), ("c0", "a1")]
+    starts = ["a0", "b0", "s", "zz"]
+    ne = spark.createDataFrame(list(nxt.items()), "src string, dst string")
+    oe = spark.createDataFrame(other, "src string, dst string")
+    got = {r.url: r.depth for r in chains.fewest_steps(
+        spark.createDataFrame([(u,) for u in starts], "url string"), ne, oe, log_step).collect()}
+    out = defaultdict(list)
+    for s, d in [*nxt.items(), *other]:
+        out[s].append(d)
+    depth, queue = {u: 0 for u in starts}, deque(starts)
+    while queue:
+        u = queue.popleft()
+        for v in out[u]:
+            if v not in depth:
+                depth[v] = depth[u] + 1
+                queue.append(v)
+    assert got == depth
