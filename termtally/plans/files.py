@@ -34,16 +34,19 @@ def analyze_counts(mentions: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return counting.count_terms(tokens.matched_mentions(tokens.as_mentions(mentions), vocabulary))
 
 
-def analyze_skill_counts_job(spark: SparkSession, mentions_csv: str, vocabulary_txt: str, counts_dir: str) -> str:
-    """Count vocabulary terms in a mention CSV and write them as one headerless CSV file.
+def analyze_skill_counts_job(
+    spark: SparkSession, mentions_csv: str, vocabulary_txt: str, counts_dir: str, single_file: bool = True
+) -> str:
+    """Count vocabulary terms in a mention CSV and write them as headerless CSV.
 
     Reads the mentions CSV (header, quoted fields, multi-line records) and the
-    vocabulary text file, and replaces ``counts_dir`` with a single file sorted by
-    amount descending, then category, then skill.  Returns ``counts_dir``.
+    vocabulary text file, and replaces ``counts_dir`` with counts sorted by amount
+    descending, then category, then skill: one file, or with ``single_file`` off,
+    parts written in parallel whose name order is the line order.  Returns ``counts_dir``.
     """
     mentions = csv_files.read_mentions(spark, mentions_csv)
     vocabulary = csv_files.read_vocabulary(spark, vocabulary_txt)
-    csv_files.write_counts_file(analyze_counts(mentions, vocabulary), counts_dir)
+    csv_files.write_counts_file(analyze_counts(mentions, vocabulary), counts_dir, single_file)
     return counts_dir
 
 

@@ -50,22 +50,21 @@ def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("term"))
 
 
-def write_counts_file(counts: DataFrame, path: str) -> None:
-    """Write counts as exactly one headerless CSV file, largest amount first.
-
-    Lines are ordered by amount descending, then category, then skill, in binary
-    order.  The sort runs in parallel over range partitions; only the final write is
-    one task, because the result must be one file.  ``path`` is replaced.
+def write_counts_file(counts: DataFrame, path: str, single_file: bool = True) -> None:
+    """Write counts as headerless CSV, largest amount first; ``path`` is replaced.
+
+    Lines are ordered by amount descending, then category (nulls last), then skill, in
+    binary order.  The sort runs in parallel over range partitions.  With
+    ``single_file`` the sorted rows are written by one task as exactly one file; without
+    it every range partition writes its own part, and reading the parts in name order
+    gives the same line order, so a very large result is written in parallel.
     """
     ordered = counts.select("job_category", "skill", "amount").orderBy(
         F.col("amount").desc(), F.col("job_category").asc_nulls_last(), F.col("skill").asc()
     )
-    (
-        ordered.coalesce(1)
-        .write.mode("overwrite")
-        .options(header="false", quote='"', escape='"', lineSep="\n", **_KEEP_SPACES)
-        .csv(path)
-    )
+    if single_file:
+        ordered = ordered.coalesce(1)
+    ordered.write.mode("overwrite").options(header="false", quote='"', escape='"', lineSep="\n", **_KEEP_SPACES).csv(path)
 
 
 def read_counts_files(spark: SparkSession, path: str, glob: str = "*csv") -> DataFrame:

@@ -44,6 +44,33 @@ def test_counts_file_is_one_sorted_headerless_file(spark, tmp_dir, sf001):
     assert sorted(r.line for r in back) == list(range(1, len(back) + 1))
 
 
+def test_counts_parts_in_name_order_are_sorted(spark, tmp_dir, sf001):
+    import csv
+
+    from termtally.plans import analysis
+
+    path = f"{tmp_dir}/parts"
+    counts = analysis.term_counts(spark, sf001)
+    # Small data would be merged into one sorted partition; keep the range partitions.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        csv_files.write_counts_file(counts, path, single_file=False)
+    finally:
+        spark.conf.set(key, before)
+    parts = sorted(f for f in os.listdir(path) if f.endswith(".csv"))
+    assert len(parts) > 1
+    lines = []
+    for name in parts:
+        with open(os.path.join(path, name), encoding="utf-8", newline="") as f:
+            lines.extend(csv.reader(f))
+    got = [(c if c != "" else None, s, int(a)) for c, s, a in lines]
+    assert bag(got) == bag(counts.collect())
+    ordered = [(-a, c is None, c or "", s) for c, s, a in got]
+    assert ordered == sorted(ordered)
+
+
 def test_read_count_parts_only_csv_in_folder(spark, tmp_dir):
     base = f"{tmp_dir}/store/skill_counts"
     os.makedirs(base)
