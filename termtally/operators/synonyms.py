@@ -1,21 +1,37 @@
-"""Grouping vocabulary terms that are written variants of one skill.
+"""Grouping vocabulary terms that name one skill, by how they are written and co-occur.
 
-Two terms are variants when they agree after removing case, accents and the
-separators a term may be written with ('-', '.', '/', '_', apostrophes and spaces),
-so 'NODE.JS', 'NODEJS' and 'NODE-JS' form one group.  Grouping is an aggregation on
-that key, never a comparison of term pairs.
+Two kinds of group are found, each by an aggregation on a key, never by comparing
+term pairs:
+
+* ``written``: terms that agree after removing case, accents and the separators a
+  term may be written with ('-', '.', '/', '_', apostrophes and white space), so
+  'NODE.JS', 'NODEJS' and 'NODE-JS' form one group.  '+' and '#' are kept, because
+  'C++', 'C#' and 'C' are different skills.
+* ``context``: terms that share the first letters of that written key and have the
+  same most strongly associated co-occurring terms, such as a name and its longer form
+  ('POSTGRES', 'POSTGRESQL') asked for next to the same other skills.  A partner's
+  association is its lift: postings with both terms over postings with the partner,
+  so skills that every posting asks for do not make every context alike.
+  Co-occurrence counts come from postings' distinct terms, so a posting contributes at
+  most (vocabulary size)^2 / 2 pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Characters a term may be written with that do not change the skill it names.
-SEPARATORS = r"[\s\-./_'’+#]+"
+SEPARATORS = r"[\s\-./_'’]+"
 # Accented capitals found in terms and the letters they fold to.
 ACCENTED = "ÀÁÂÃÄÅĄĆÇČÈÉÊËĘÌÍÎÏŁŃÑÒÓÔÕÖØŚŠÙÚÛÜÝŹŻŽ"
 FOLDED = "AAAAAAACCCEEEEEIIIILNNOOOOOOSSUUUUYZZZ"
+# Context groups: leading characters of the written key that members share, how many
+# top associated terms make a term's context, and the fewest shared postings a
+# partner needs to count.
+STEM_LENGTH = 4
+CONTEXT_PARTNERS = 3
+MIN_SHARED_POSTINGS = 2
 
 
 def variant_key(term: Column) -> Column:
@@ -23,15 +39,43 @@ def variant_key(term: Column) -> Column:
     return F.translate(F.regexp_replace(F.upper(term), SEPARATORS, ""), ACCENTED, FOLDED)
 
 
-def variant_groups(vocabulary: DataFrame, counts: DataFrame) -> DataFrame:
-    """(term, group_key, members, n_members, amount, group_amount) for terms with variants.
+def written_keys(vocabulary: DataFrame) -> DataFrame:
+    """(term, group_key): each distinct vocabulary term with its written key."""
+    keyed = vocabulary.select("term").distinct().where(F.col("term") != "").withColumn("group_key", variant_key(F.col("term")))
+    return keyed.where(F.col("group_key") != "")
 
-    ``amount`` is a term's counted occurrences over all categories (0 when unseen) and
-    ``group_amount`` the group's total, so that a group's spellings can be merged.
+
+def context_keys(vocabulary: DataFrame, pairs: DataFrame, term_postings: DataFrame) -> DataFrame:
+    """(term, group_key): the term's written stem and its most associated co-occurring terms.
+
+    ``pairs`` (skill_a, skill_b, n_postings) and ``term_postings`` (skill, n_postings)
+    may be split by category; counts are summed.  Partners need at least
+    ``MIN_SHARED_POSTINGS`` shared postings and are ranked by lift, then by name, so
+    the key is deterministic; only terms with ``CONTEXT_PARTNERS`` partners get a key.
     """
-    totals = counts.groupBy("skill").agg(F.sum("amount").alias("amount"))
-    keyed = vocabulary.select("term").distinct().where(F.col("term") != "").withColumn("group_key", variant_key(F.col("term")))
-    keyed = keyed.where(F.col("group_key") != "")
+    totals = pairs.groupBy("skill_a", "skill_b").agg(F.sum("n_postings").alias("n")).where(
+        F.col("n") >= MIN_SHARED_POSTINGS
+    )
+    both = totals.select(F.col("skill_a").alias("term"), F.col("skill_b").alias("partner"), "n").unionByName(
+        totals.select(F.col("skill_b").alias("term"), F.col("skill_a").alias("partner"), "n")
+    )
+    alone = term_postings.groupBy("skill").agg(F.sum("n_postings").alias("n_partner"))
+    scored = both.join(alone, both["partner"] == alone["skill"]).select(
+        "term", "partner", (F.col("n") / F.col("n_partner")).alias("lift")
+    )
+    rank = F.row_number().over(Window.partitionBy("term").orderBy(F.col("lift").desc(), F.col("partner")))
+    top = scored.withColumn("r", rank).where(F.col("r") <= CONTEXT_PARTNERS)
+    context = top.groupBy("term").agg(F.array_sort(F.collect_list("partner")).alias("partners")).where(
+        F.size("partners") == CONTEXT_PARTNERS
+    )
+    written = written_keys(vocabulary).where(F.length("group_key") >= STEM_LENGTH)
+    return written.join(context, "term").select(
+        "term",
+        F.concat(F.substring("group_key", 1, STEM_LENGTH), F.lit("|"), F.array_join("partners", ",")).alias("group_key"),
+    )
+
+
+def _groups(keyed: DataFrame, totals: DataFrame, basis: str) -> DataFrame:
     with_amount = keyed.join(totals, keyed["term"] == totals["skill"], "left").select(
         "term", "group_key", F.coalesce(F.col("amount"), F.lit(0)).alias("amount")
     )
@@ -39,5 +83,23 @@ def variant_groups(vocabulary: DataFrame, counts: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("term")).alias("members"), F.sum("amount").alias("group_amount")
     ).where(F.size("members") > 1)
     return with_amount.join(groups, "group_key").select(
-        "term", "group_key", "members", F.size("members").alias("n_members"), "amount", "group_amount"
+        F.lit(basis).alias("basis"), "term", "group_key", "members", F.size("members").alias("n_members"), "amount", "group_amount"
     )
+
+
+def variant_groups(
+    vocabulary: DataFrame, counts: DataFrame, pairs: DataFrame | None = None, term_postings: DataFrame | None = None
+) -> DataFrame:
+    """(basis, term, group_key, members, n_members, amount, group_amount) for grouped terms.
+
+    ``amount`` is a term's counted occurrences over all categories (0 when unseen) and
+    ``group_amount`` the group's total, so that a group's spellings can be merged.  With
+    ``pairs`` (postings asking for two terms) and ``term_postings`` (postings asking for
+    each term), context groups are added to written ones; a term may belong to one
+    group of each basis.
+    """
+    totals = counts.groupBy("skill").agg(F.sum("amount").alias("amount"))
+    found = _groups(written_keys(vocabulary), totals, "written")
+    if pairs is not None and term_postings is not None:
+        found = found.unionByName(_groups(context_keys(vocabulary, pairs, term_postings), totals, "context"))
+    return found

@@ -45,6 +45,10 @@ def category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def skill_synonym_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Vocabulary terms that are written variants of one another, with their counts."""
+    """Vocabulary terms that name one skill: written variants, and terms with a shared
+    stem that are asked for next to the same other skills."""
     vocabulary = tokens.vocabulary_terms(tables.skill_terms(spark, tables_dir))
-    return synonyms.variant_groups(vocabulary, analysis.term_counts(spark, tables_dir))
+    postings = analysis.skill_posting_frequency(spark, tables_dir).select("skill", "n_postings")
+    return synonyms.variant_groups(
+        vocabulary, analysis.term_counts(spark, tables_dir), analysis.skill_pairs(spark, tables_dir), postings
+    )
