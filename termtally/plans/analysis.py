@@ -61,7 +61,7 @@ FROM ({TERM_COUNTS_SQL}) c GROUP BY job_category
 
 SKILL_CATEGORY_SPREAD_SQL = f"""
 SELECT skill, sum(amount)::BIGINT AS total, count(*)::INTEGER AS n_categories,
-  arg_min(job_category, (-amount, job_category IS NULL, coalesce(job_category, ''))) AS top_category,
+  arg_min_null(job_category, (-amount, job_category IS NULL, coalesce(job_category, ''))) AS top_category,
   max(amount)::BIGINT AS top_amount
 FROM ({TERM_COUNTS_SQL}) c GROUP BY skill
 """
