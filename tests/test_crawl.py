@@ -261,7 +261,10 @@ def test_refetch_tag_changes_on_made_up_fetches(spark):
     }
 
 
-def test_refetch_changes_match_brute_force(spark, sf001):
+@pytest.mark.parametrize("bound", [0, 1_000_000])
+def test_refetch_changes_match_brute_force(spark, sf001, monkeypatch, bound):
+    # A bound of 0 takes the path for many refetched URLs: parse every page, join tags.
+    monkeypatch.setattr(crawl, "DEFAULT_BROADCAST_ROWS", bound)
     per_page = defaultdict(set)
     for r in crawling.requirement_tags(spark, sf001).collect():
         if r.skill != "":
