@@ -180,6 +180,25 @@ def test_pagination_reach_by_doubling_matches_brute_force(spark, sf001, monkeypa
     test_pagination_reach_matches_brute_force(spark, sf001)
 
 
+def test_walk_chains_without_cycles(spark):
+    from termtally.operators import chains
+
+    # A made-up link graph without cycles: one long chain, a branch merging into it, a stub.
+    nxt = {f"n{i}": f"n{i + 1}" for i in range(40)}
+    nxt.update({"m0": "m1", "m1": "n30", "s0": "s1"})
+    edges = spark.createDataFrame(list(nxt.items()), "src string, dst string")
+    starts = ["n0", "n17", "m0", "s0", "s1", "n40"]
+    got = {(r.seed, r.url, r.depth) for r in chains.walk_chains(
+        spark.createDataFrame([(u, u) for u in starts], "seed string, url string"), edges, ["seed"]).collect()}
+    expected = set()
+    for s in starts:
+        node, d = s, 0
+        while node is not None:
+            expected.add((s, node, d))
+            node, d = nxt.get(node), d + 1
+    assert got == expected
+
+
 def test_walk_chains_with_cycles_tails_and_dead_ends(spark):
     from termtally.operators import chains
 
