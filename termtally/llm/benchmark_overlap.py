@@ -3,7 +3,7 @@
 Texts are lower-cased (A-Z only) and cut into words of letters, digits and non-ASCII
 characters.  Every run of ``window`` words of a benchmark item is looked for; an item with
 fewer words is one shorter run.  The runs' hashes are broadcast, every document window is
-looked up there, and a second, independent hash verifies each hit.
+looked up there, and the hash of its first word verifies each hit.
 
 All of it is built-in expressions and joins.  Benchmarks are small beside the corpus; their
 size is checked before they are broadcast, and larger ones are joined by a shuffle.
@@ -16,21 +16,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtally.workspace import bounded_broadcast
+from termtally.workspace import bounded_broadcast, materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words_of(text: str) -> Column:
-    """The normalised words of a text column; none for null."""
+    """Hashes of the normalised words of a text column; none for null."""
     low = F.translate(F.coalesce(F.col(text).cast("string"), F.lit("")), _UPPER, _LOWER)
-    return F.regexp_extract_all(low, F.lit(WORD), F.lit(0))
+    return F.transform(F.array_remove(F.split(low, BETWEEN_WORDS), ""), lambda word: F.xxhash64(word))
 
 
 def windows_of(size: int) -> Column:
-    """(place, size, two hashes) of every run of ``size`` words in the column ``words``."""
+    """(place, size, hash, hash of the first word) of every run of ``size`` words in ``words``."""
     last = F.size("words") - size
     return F.when(
         last >= 0,
@@ -39,8 +39,8 @@ def windows_of(size: int) -> Column:
             lambda i: F.struct(
                 i.alias("place"),
                 F.lit(size).alias("size"),
-                F.xxhash64(F.slice("words", i + 1, size)).alias("h"),
-                F.hash(F.slice("words", i + 1, size)).alias("proof"),
+                F.xxhash64(*[F.get("words", i + k) for k in range(size)]).alias("h"),
+                F.get("words", i).alias("proof"),
             ),
         ),
     )
@@ -68,7 +68,7 @@ def overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFra
     row gives one row, repeated rows too; ids may be null or repeated.  A null or empty
     text has no words and no hits; items without words or without an id are not looked for.
     """
-    known = benchmark_windows(items.where(F.col("item_id").isNotNull()), window)
+    known = materialize(benchmark_windows(items.where(F.col("item_id").isNotNull()), window))
     sizes = [r["size"] for r in known.select("size").distinct().collect()]  # at most ``window`` rows
     runs = known.select("size", "h", "proof").distinct()
     texts = docs.select(*_text_key(), words_of("text").alias("words"))
@@ -86,7 +86,7 @@ def overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFra
             "doc_id", "n_words", nothing.alias("n_hit"), nothing.alias("n_items"),
             F.sha2(F.lit("").cast("binary"), 256).alias("items_sha256"), F.lit(False).alias("contaminated"),
         )
-    found = reduce(DataFrame.unionByName, hits).groupBy(*key, "place", "size", "h", "proof").agg(F.count(F.lit(1)).alias("n"))
+    found = materialize(reduce(DataFrame.unionByName, hits).select(*key, "place", "size", "h", "proof").distinct())
     spans = found.groupBy(*key).agg(F.array_sort(F.collect_set(F.struct("place", "size"))).alias("spans"))
     n_hit = F.aggregate(
         "spans",
