@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 
@@ -52,13 +52,13 @@ def repeated_words(docs: DataFrame) -> DataFrame:
     bits, so equal windows become neighbours; the covered words are counted from there.
     """
     w = REPEAT_WINDOW
-    hashed = docs.withColumn(
+    hashed = docs.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word))).withColumn(
         "windows",
         F.when(
             F.col("n_words") >= w,
             F.transform(
-                F.sequence(F.lit(1), (F.col("n_words") - (w - 1)).cast("int")),
-                lambda i: F.xxhash64(F.slice("words", i, w)),
+                F.sequence(F.lit(0), (F.col("n_words") - w).cast("int")),
+                lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(w)]),
             ),
         ).otherwise(F.array().cast("array<bigint>")),
     )
@@ -98,7 +98,7 @@ def repeated_words(docs: DataFrame) -> DataFrame:
             ),
             F.lit(0).cast("bigint"),
         ),
-    ).drop("windows", "repeats", "bits", "ordered", "places")
+    ).drop("hashes", "windows", "repeats", "bits", "ordered", "places")
 
 
 def _packed(h: Column, i: Column) -> Column:
@@ -112,7 +112,7 @@ def _upper(s: Column) -> Column:
 def measured(docs: DataFrame) -> DataFrame:
     """One row per document with the counts that rules are made of."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    words = docs.select("doc_id", text.alias("text")).withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    words = docs.select("doc_id", text.alias("text")).withColumn("words", F.array_remove(F.split("text", WHITE_SPACE), ""))
     counted = words.withColumn("n_words", F.size("words").cast("bigint"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = repeated_words(counted).withColumn("lines", lines)
