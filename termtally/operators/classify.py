@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOLD_OUT_BUCKETS = 5
+# More terms than any vocabulary has, so that none is left out.
+MAX_TERMS = 1 << 24
 
 
 def posting_documents(matched: DataFrame) -> DataFrame:
-    """(posting_url, job_category, terms): distinct kept terms of each labelled posting."""
-    labelled = matched.where(F.col("job_category").isNotNull())
-    return labelled.groupBy("posting_url", "job_category").agg(F.array_sort(F.collect_set("skill")).alias("terms"))
+    """(posting_url, job_category, terms): distinct kept terms of each posting, labelled or not."""
+    return matched.groupBy("posting_url", "job_category").agg(F.array_sort(F.collect_set("skill")).alias("terms"))
 
 
 def held_out(url: str = "posting_url") -> Column:
@@ -30,21 +31,26 @@ def held_out(url: str = "posting_url") -> Column:
 
 
 def train_category_model(documents: DataFrame, smoothing: float = 1.0) -> PipelineModel:
-    """Fit label indexing, term vectors and naive Bayes on ``documents``."""
-    indexer = StringIndexer(inputCol="job_category", outputCol="label", handleInvalid="skip")
-    vectors = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=1.0)
+    """Fit label indexing, term vectors and naive Bayes on the ``documents`` that have a category."""
+    indexer = StringIndexer(inputCol="job_category", outputCol="label")
+    vectors = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=1.0, vocabSize=MAX_TERMS)
     bayes = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial")
-    return Pipeline(stages=[indexer, vectors, bayes]).fit(documents)
+    return Pipeline(stages=[indexer, vectors, bayes]).fit(documents.where(F.col("job_category").isNotNull()))
 
 
 def predict_categories(model: PipelineModel, documents: DataFrame) -> DataFrame:
-    """(posting_url, job_category, predicted, correct) for each document."""
-    labels = model.stages[0].labels
-    to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    scored = to_name.transform(model.transform(documents))
-    return scored.select(
+    """(posting_url, job_category, predicted, correct, held_out) for each document.
+
+    Every document gets a prediction, also one without a category (``correct`` is null
+    then) or with one that training never saw.
+    """
+    labels, *steps = model.stages
+    scored = PipelineModel(stages=steps).transform(documents)
+    to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
+    return to_name.transform(scored).select(
         "posting_url",
         "job_category",
         "predicted",
         (F.col("predicted") == F.col("job_category")).alias("correct"),
+        held_out().alias("held_out"),
     )

@@ -15,8 +15,6 @@ from termtally.operators import chains, page_scan
 from termtally.functions.urls import category_from_url, strip_fragment, url_kind, url_origin, url_path
 from termtally.workspace import DEFAULT_BROADCAST_ROWS, bounded_broadcast, materialize
 
-# A category list longer than this is not a category list; seeds refuse it.
-MAX_CATEGORIES = 100_000
 # Next-page chains are followed 2^PATH_STEP_LOG pages per round for this many rounds,
 # then by doubling.
 PATH_STEP_LOG = 3
@@ -28,13 +26,10 @@ def seed_urls(boards: DataFrame, categories: DataFrame, first_page: str = "?page
 
     Plain concatenation of base URL, category and first-page query, with no escaping,
     trimming or slash added.  The output is by definition boards x categories; the
-    category side is a fixed list whose size is checked before it is broadcast.
+    category side is broadcast if it is small.
     """
-    cats = categories.select("job_category").distinct()
-    checked = bounded_broadcast(cats, MAX_CATEGORIES)
-    if checked is cats:
-        raise ValueError(f"more than {MAX_CATEGORIES} job categories")
-    return boards.select("board_id", "base_url").crossJoin(checked).select(
+    cats = bounded_broadcast(categories.select("job_category").distinct())
+    return boards.select("board_id", "base_url").crossJoin(cats).select(
         "board_id", "job_category", F.concat("base_url", "job_category", F.lit(first_page)).alias("url")
     )
 
@@ -292,7 +287,7 @@ def refetch_tag_changes(pages: DataFrame) -> DataFrame:
     ok = pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
     ends = materialize(refetched_ends(ok.select("page_id", "url", "fetched_at")))
     chosen = ends.select(F.explode(F.array("first_page_id", "last_page_id")).alias("page_id"))
-    if chosen.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS:
+    if chosen.count() <= DEFAULT_BROADCAST_ROWS:
         ok = ok.join(F.broadcast(chosen), "page_id", "left_semi")
     tags = requirement_tags(page_scan.index_pages(ok, kinds=("tag",)))
     return tag_set_changes(ends, tags)

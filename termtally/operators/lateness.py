@@ -13,11 +13,21 @@ from pyspark.sql import functions as F
 
 from termtally.workspace import materialize
 
+# Columns that tell in which order the rows of stored files arrived.
+ARRIVAL = ("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+
+
+def in_arrival_order(feed: DataFrame) -> DataFrame:
+    """The rows of a feed read from files: older files first, rows in their stored order."""
+    named = feed.select("*", *[F.col(c).alias(f"__at_{i}") for i, c in enumerate(ARRIVAL)])
+    keys = [f"__at_{i}" for i in range(len(ARRIVAL))]
+    return named.orderBy(*keys).drop(*keys)
+
 
 def flag_late_rows(feed: DataFrame, event_time: str = "scraped_at", allowed_delay: str = "3 days") -> DataFrame:
     """Add ``arrival`` (order in the feed), ``max_seen_before`` and ``is_late`` to every row.
 
-    Arrival order is the order rows are stored in the feed's files.
+    Arrival order is the order of the rows in ``feed`` (see ``in_arrival_order``).
     """
     tagged = materialize(
         feed.withColumn("__pid", F.spark_partition_id()).withColumn("arrival", F.monotonically_increasing_id())

@@ -11,7 +11,7 @@ Three kinds of rows come out of the pass, numbered per page in document order:
   (``posting-list-item``); ``value`` is the decoded href.
 * ``next``: the last ``a`` with an ``href`` inside an ``li`` whose class has the pager
   token (``page-item``); ``value`` is the href, ``target`` the URL it resolves to
-  against the page URL (null for an empty href, which ends a chain).
+  against the page URL (null for an empty or malformed href, which ends a chain).
 * ``tag``: a text node directly inside a ``button`` that lies, inner to outer, within
   ``common-posting-item-tag``, ``h3`` and ``common-posting-requirements``; ``value``
   is the text with Unicode white space stripped from both ends.
@@ -121,12 +121,10 @@ class _PageScanner(HTMLParser):
     def _anchor(self, attrs: list[tuple[str, str | None]]) -> None:
         href = None
         has_href = False
-        cls = ""
+        cls = next((v or "" for k, v in attrs if k == "class"), "")
         for name, value in attrs:
             if name == "href" and not has_href:
                 has_href, href = True, value or ""
-            elif name == "class" and value:
-                cls = value
         if not has_href:
             return
         if "link" in self.kinds and self.rules.link_class_part in cls:
@@ -166,6 +164,11 @@ class _PageScanner(HTMLParser):
     def handle_comment(self, data: str) -> None:
         self._flush()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a section such as ``<![if x]>``, known or not, and parse on after it."""
+        end = self.rawdata.find(">", i + 3)
+        return end + 1 if end >= 0 else -1
+
     def close(self) -> None:
         super().close()
         self._flush()
@@ -178,18 +181,17 @@ def scan_page(
     if html is None:
         return []
     scanner = _PageScanner(rules, frozenset(kinds))
-    try:
-        scanner.feed(html)
-        scanner.close()
-    except Exception:
-        # html.parser gives up on some broken declarations; keep what was found so far.
-        scanner._flush()
+    scanner.feed(html)
+    scanner.close()
     rows: list[tuple[str, int, str, str | None]] = []
     for i, href in enumerate(scanner.links, 1):
         rows.append(("link", i, href, None))
     if scanner.next_href is not None:
         href = scanner.next_href
-        target = urldefrag(urljoin(url or "", href))[0] if href != "" else None
+        try:
+            target = urldefrag(urljoin(url or "", href))[0] if href != "" else None
+        except ValueError:  # no URL, such as one with an unclosed [ in its host
+            target = None
         rows.append(("next", 1, href, target))
     for i, text in enumerate(scanner.tags, 1):
         rows.append(("tag", i, text, None))

@@ -4,7 +4,7 @@ Every sketch is built map-side per task and merged in the final aggregate, so me
 per group is fixed whatever the group's size, and a hot category is never gathered
 in one place.
 
-* Theta sketches (k = 2^12 retained hashes) are exact while a group holds fewer than
+* Theta sketches (k = 2^14 retained hashes) are exact while a group holds fewer than
   k distinct values and have a relative standard error of about 1/sqrt(k) beyond.
 * ``approx_top_k`` keeps a frequent-items sketch whose count error is at most about
   3.5 / map size of the group's total.
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-THETA_LG_ENTRIES = 12
+THETA_LG_ENTRIES = 14
 TOP_K_MAP_SIZE = 8192
 QUANTILE_ACCURACY = 10_000
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from termtally.operators import crawl, page_scan
 from termtally.plans import crawling
 from termtally.sources import csv_files, tables
-from termtally.workspace import scratch_path
+from termtally.workspace import path_exists, scratch_path
 
 BUCKETS = 16
 
@@ -36,15 +36,26 @@ def harvest_job(
     return int(observed.get["records"])
 
 
+def harvest_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Harvest the stored crawl into a CSV feed and return the feed as it reads back.
+
+    Beside the feed, the run leaves the dead posting links and a report with the number of
+    records written.
+    """
+    run = scratch_path(spark, "harvest-run")
+    records = harvest_job(spark, crawling.crawl_state(spark, tables_dir), f"{run}/mentions", f"{run}/dead-links")
+    spark.range(1).select(F.lit(records).alias("records")).write.parquet(f"{run}/report")
+    # Tag texts are never null, but an empty text in a CSV file reads as null.
+    feed = csv_files.read_mentions(spark, f"{run}/mentions")
+    return feed.select(F.coalesce("skill", F.lit("")).alias("skill"), "job_category")
+
+
 def _bucket_path(progress_dir: str, bucket: int) -> str:
     return f"{progress_dir.rstrip('/')}/index/bucket={bucket}"
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    return path_exists(spark, path + "/_SUCCESS")
 
 
 def resumable_harvest(

@@ -38,10 +38,10 @@ def approx_top_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out postings with the category a model trained on the other postings predicts."""
+    """The predicted category of every posting, by a model trained on those not held out."""
     documents = classify.posting_documents(_matched(spark, tables_dir))
     model = classify.train_category_model(documents.where(~classify.held_out()))
-    return classify.predict_categories(model, documents.where(classify.held_out()))
+    return classify.predict_categories(model, documents)
 
 
 def skill_synonym_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from termtally.operators import serving as ops
 from termtally.plans import crawling, files
-from termtally.sources import csv_files, serving_store
+from termtally.sources import csv_files, serving_store, tables
+from termtally.workspace import materialize, path_exists, scratch_path
 
 
 @dataclass(frozen=True)
@@ -29,8 +30,24 @@ class Limits:
 
 
 def quarantine(checked: DataFrame, quarantine_path: str, mode: str = "append") -> None:
-    """Write the rejected rows, with their reason, to the quarantine folder."""
-    ops.rejected_rows(checked).write.mode(mode).parquet(quarantine_path)
+    """Write the rejected rows, with their reason, to the quarantine folder.
+
+    In ``append`` mode, rows of a file that the folder already holds rows of are left out,
+    so publishing the same files again changes nothing.
+    """
+    rejected = ops.rejected_rows(checked)
+    spark = rejected.sparkSession
+    if mode == "append" and "file_path" in rejected.columns and path_exists(spark, f"{quarantine_path}/_SUCCESS"):
+        held = spark.read.parquet(quarantine_path).select("file_path").distinct()
+        rejected = materialize(rejected.join(held, "file_path", "left_anti").select(rejected.columns))
+    rejected.write.mode(mode).parquet(quarantine_path)
+
+
+def rejected_count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine the stored count rows that the serving table refuses; return them with reason and file."""
+    path = scratch_path(spark, "rejected-rows")
+    quarantine(ops.check_serving(ops.exact_folder_rows(tables.count_files(spark, tables_dir))), path)
+    return spark.read.parquet(path).select("job_category", "skill", "amount", "file_path", "reason")
 
 
 def publish_counts_job(

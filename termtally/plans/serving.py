@@ -153,10 +153,3 @@ def count_run_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each category's top skills moved between served counts and the current run."""
     return ops.rank_change(_current(spark, tables_dir), ops.latest_amounts(_serving(spark, tables_dir)))
-
-
-def rejected_count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scanned count rows the serving table would reject, with the reason."""
-    return ops.rejected_rows(_checked(spark, tables_dir)).select(
-        "job_category", "skill", "amount", "file_path", "reason"
-    )

@@ -54,16 +54,14 @@ def write_counts_file(counts: DataFrame, path: str, single_file: bool = True) ->
     """Write counts as headerless CSV, largest amount first; ``path`` is replaced.
 
     Lines are ordered by amount descending, then category (nulls last), then skill, in
-    binary order.  The sort runs in parallel over range partitions.  With
-    ``single_file`` the sorted rows are written by one task as exactly one file; without
-    it every range partition writes its own part, and reading the parts in name order
-    gives the same line order, so a very large result is written in parallel.
+    binary order.  With ``single_file`` one task sorts the rows and writes exactly one
+    file; without it every range partition writes its own part, and reading the parts in
+    name order gives the same line order, so a very large result is written in parallel.
     """
-    ordered = counts.select("job_category", "skill", "amount").orderBy(
-        F.col("amount").desc(), F.col("job_category").asc_nulls_last(), F.col("skill").asc()
-    )
-    if single_file:
-        ordered = ordered.coalesce(1)
+    order = [F.col("amount").desc(), F.col("job_category").asc_nulls_last(), F.col("skill").asc()]
+    rows = counts.select("job_category", "skill", "amount")
+    # Coalescing sorted partitions could take them in another order, so sort after it.
+    ordered = rows.repartition(1).sortWithinPartitions(*order) if single_file else rows.orderBy(*order)
     ordered.write.mode("overwrite").options(header="false", quote='"', escape='"', lineSep="\n", **_KEEP_SPACES).csv(path)
 
 
