@@ -16,6 +16,7 @@ or repeated task does no harm.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 import struct
@@ -26,6 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
+import regex
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,8 +42,11 @@ INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("tokens", "<u4"), ("siz
 NO_ID = -(1 << 63)
 END = 0
 #: Documents that the dictionary is trained on, how many ids of each, and its size in bytes.
-SAMPLE, SAMPLE_IDS, DICTIONARY_BYTES = 2000, 2000, 65536
+SAMPLE, SAMPLE_IDS, DICTIONARY_BYTES = 1000, 2000, 65536
 LEVEL = 3
+#: How byte-level tokenizers cut a text into words, and words that a task remembers at most.
+WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+REMEMBERED = 500_000
 
 
 def opened(uri: str) -> tuple[pa.fs.FileSystem, str]:
@@ -50,7 +55,11 @@ def opened(uri: str) -> tuple[pa.fs.FileSystem, str]:
 
 
 class Encoder:
-    """Ids of texts by a tokenizer file's content, as the smallest numbers that hold them."""
+    """Ids of texts by a tokenizer file's content, as the smallest numbers that hold them.
+
+    A byte-level tokenizer encodes each word by itself, so its model is asked once for each
+    word, and a task remembers the answers; other kinds get whole texts.
+    """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
@@ -59,11 +68,43 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        parts = json.loads(tokenizer)
+        split = parts["pre_tokenizer"] or {}
+        self.by_word = (
+            split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+            and not parts["normalizer"] and all(t["special"] for t in parts["added_tokens"])
+        )
+        self.words = _Words(self.tokenizer.model, self.type)
+        self.end = np.array([END], self.type).tobytes()
 
     def ids(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         for t in texts:
-            found = self.tokenizer.encode_batch_fast([t or ""], add_special_tokens=False)[0].ids
-            yield np.array([*found, END], self.type)
+            if self.by_word:
+                if len(self.words) > REMEMBERED:
+                    self.words.clear()
+                found = b"".join(map(self.words.__getitem__, regex.findall(WORD, t or "")))
+            else:
+                ids = self.tokenizer.encode_batch_fast([t or ""], add_special_tokens=False)[0].ids
+                found = np.array(ids, self.type).tobytes()
+            yield np.frombuffer(found + self.end, self.type)
+
+
+class _Words(dict):
+    """Serialised ids by word; a new word is encoded when it is first asked for."""
+
+    def __init__(self, model: object, kind: np.dtype):
+        self.model = model
+        self.code = {2: "H", 4: "I"}[kind.itemsize]
+        # Byte-level models write each byte as one visible character.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in shown]
+        self.letters = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+    def __missing__(self, word: str) -> bytes:
+        written = word.encode().decode("latin-1").translate(self.letters)
+        ids = [token.id for token in self.model.tokenize(written)]
+        found = self[word] = struct.pack(f"<{len(ids)}{self.code}", *ids)
+        return found
 
 
 def trained_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
