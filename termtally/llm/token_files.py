@@ -74,7 +74,8 @@ class Encoder:
             split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
             and not parts["normalizer"] and all(t["special"] for t in parts["added_tokens"])
         )
-        self.words = _Words(self.tokenizer.model, self.type)
+        size = self.tokenizer.get_vocab_size()
+        self.words = _Words(self.tokenizer.model, [i.tobytes() for i in np.arange(size, dtype=self.type)])
         self.end = np.array([END], self.type).tobytes()
 
     def ids(self, texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -92,18 +93,22 @@ class Encoder:
 class _Words(dict):
     """Serialised ids by word; a new word is encoded when it is first asked for."""
 
-    def __init__(self, model: object, kind: np.dtype):
-        self.model = model
-        self.code = {2: "H", 4: "I"}[kind.itemsize]
+    def __init__(self, model: object, serialised: list[bytes]):
+        self.tokenize = model.tokenize
+        self.serialised = serialised
         # Byte-level models write each byte as one visible character.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
         self.letters = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+        self.space = self.letters[32]
 
     def __missing__(self, word: str) -> bytes:
-        written = word.encode().decode("latin-1").translate(self.letters)
-        ids = [token.id for token in self.model.tokenize(written)]
-        found = self[word] = struct.pack(f"<{len(ids)}{self.code}", *ids)
+        if word.isascii() and word.isprintable():
+            written = word.replace(" ", self.space)
+        else:
+            written = word.encode().decode("latin-1").translate(self.letters)
+        serialised = self.serialised
+        found = self[word] = b"".join([serialised[token.id] for token in self.tokenize(written)])
         return found
 
 
