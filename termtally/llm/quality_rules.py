@@ -162,6 +162,9 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int = 20,
     base_failed (too short, or too many repeated words), kept, and the other counts.  A
     null text counts as empty and fails the base.  Each input row gives one row, repeated
     rows too; ids may be null or repeated, and other columns are not looked at.
+
+    Write the result before filtering on it: Spark moves such a filter below the steps
+    that count, where it works the counts out again and again.
     """
     n = F.col("n_words")
     base = (n < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n)
