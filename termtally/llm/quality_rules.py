@@ -116,7 +116,7 @@ def measured(docs: DataFrame) -> DataFrame:
     counted = words.withColumn("n_words", F.size("words").cast("bigint"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = repeated_words(counted).withColumn("lines", lines)
-    return counted.select(
+    counts = F.struct(
         "doc_id",
         "n_words",
         F.length(F.translate("text", " \t\n\x0b\f\r", "")).cast("bigint").alias("word_chars"),
@@ -127,6 +127,8 @@ def measured(docs: DataFrame) -> DataFrame:
         F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("bigint").alias("n_stop_words"),
         F.size(F.filter("words", lambda w: w.endswith("!"))).cast("bigint").alias("n_exclaimed"),
     )
+    # As rows of an array, the counts are worked out before any filter on them.
+    return counted.select(F.inline(F.array(counts)))
 
 
 def ratios() -> dict[str, Column]:
@@ -162,9 +164,6 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int = 20,
     base_failed (too short, or too many repeated words), kept, and the other counts.  A
     null text counts as empty and fails the base.  Each input row gives one row, repeated
     rows too; ids may be null or repeated, and other columns are not looked at.
-
-    Write the result before filtering on it: Spark moves such a filter below the steps
-    that count, where it works the counts out again and again.
     """
     n = F.col("n_words")
     base = (n < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n)
