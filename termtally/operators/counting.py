@@ -6,7 +6,7 @@ frequent term or category is combined before the shuffle and cannot overload one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtally.operators.joins import join_null_safe
@@ -33,6 +33,24 @@ def count_terms_weekly(matched: DataFrame, ts: str = "scraped_at") -> DataFrame:
     )
 
 
+def skill_trends(matched: DataFrame, last_week: Column, weeks: int = 4, ts: str = "scraped_at") -> DataFrame:
+    """Per category and term: amounts and shares of the latest ``weeks`` weeks and of those before.
+
+    The recent period ends with the week that starts on ``last_week``.  ``growth`` is the
+    recent share divided by the earlier one, null where either period has nothing to compare.
+    """
+    age = F.date_diff(last_week, week_start(ts))
+    counts = matched.where(age < 14 * weeks).groupBy("job_category", "skill").agg(
+        F.count_if(age < 7 * weeks).alias("recent"), F.count_if(age >= 7 * weeks).alias("earlier")
+    )
+    category = Window.partitionBy("job_category")
+    shares = counts.select(
+        "*",
+        *[F.try_divide(F.col(c).cast("double"), F.sum(c).over(category)).alias(f"{c}_share") for c in ("recent", "earlier")],
+    )
+    return shares.withColumn("growth", F.try_divide("recent_share", "earlier_share"))
+
+
 def category_totals(counts: DataFrame) -> DataFrame:
     """Per category: total occurrences, number of terms, and the top term and its amount."""
     top = F.struct(-F.col("amount"), F.col("skill"))

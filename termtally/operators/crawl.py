@@ -154,15 +154,36 @@ def owned_latest(owner: DataFrame, latest_exact: DataFrame) -> DataFrame:
     return owner.join(latest_exact, owner["posting_url"] == latest_exact["key"]).drop("key", "n_categories")
 
 
-def dead_posting_links(owner: DataFrame, latest_exact: DataFrame) -> DataFrame:
-    """(posting_url, job_category, reason): owned postings whose page cannot give tags."""
-    joined = owner.join(latest_exact, owner["posting_url"] == latest_exact["key"], "left")
-    reason = (
+def fetch_fault() -> Column:
+    """Why a URL left-joined with its latest fetch has no usable page; null if it has one."""
+    return (
         F.when(F.col("key").isNull(), F.lit("missing"))
         .when(F.col("http_status") != 200, F.concat(F.lit("status_"), F.col("http_status").cast("string")))
         .when(~F.col("has_body"), F.lit("empty"))
     )
-    return joined.select("posting_url", "job_category", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def dead_posting_links(owner: DataFrame, latest_exact: DataFrame) -> DataFrame:
+    """(posting_url, job_category, reason): owned postings whose page cannot give tags."""
+    joined = owner.join(latest_exact, owner["posting_url"] == latest_exact["key"], "left")
+    return joined.select("posting_url", "job_category", fetch_fault().alias("reason")).where("reason is not null")
+
+
+def next_urls(seeds: DataFrame, reach: DataFrame, latest_by_key: DataFrame, nexts: DataFrame, dead: DataFrame) -> DataFrame:
+    """(url, kind, job_category, reason): URLs the crawl knows of but has no usable page for.
+
+    Listings are the seeds and the next pages of reached listings, postings the ``dead``
+    ones; a URL that is both counts as a listing.
+    """
+    reached = latest_by_key.join(reach.select(F.col("url").alias("key")), "key", "left_semi").select("page_id")
+    listings = seeds.select(strip_fragment("url").alias("url")).union(
+        nexts.join(reached, "page_id", "left_semi").select(strip_fragment("next_url"))
+    ).where("url is not null").distinct()
+    wanted = listings.join(latest_by_key, listings["url"] == latest_by_key["key"], "left").select(
+        "url", F.lit("listing").alias("kind"), category_from_url("url").alias("job_category"), fetch_fault().alias("reason")
+    ).where("reason is not null")
+    postings = dead.select(F.col("posting_url").alias("url"), F.lit("posting").alias("kind"), "job_category", "reason")
+    return wanted.unionByName(postings.join(wanted.select("url"), "url", "left_anti"))
 
 
 def harvest(owner: DataFrame, latest_exact: DataFrame, tags: DataFrame) -> DataFrame:

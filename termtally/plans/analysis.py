@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtally.operators import counting, ranking, tokens
+from termtally.operators import counting, coverage, phrases, ranking, tokens
 from termtally.sources import tables
 
 TOP_K = ranking.TOP_K
@@ -82,6 +82,21 @@ SELECT CAST(date_trunc('week', timezone('UTC', scraped_at)) AS DATE) AS week_sta
 FROM ({MATCHED_WITH_POSTING_SQL}) m GROUP BY ALL
 """
 
+SKILL_TRENDS_SQL = f"""
+WITH last AS (SELECT CAST(date_trunc('week', timezone('UTC', max(scraped_at))) AS DATE) AS week FROM skill_mentions),
+c AS (
+  SELECT job_category, skill,
+    coalesce(sum(amount) FILTER (WHERE week_start > week - 28), 0)::BIGINT AS recent,
+    coalesce(sum(amount) FILTER (WHERE week_start <= week - 28), 0)::BIGINT AS earlier
+  FROM ({WEEKLY_TERM_COUNTS_SQL}) w, last WHERE week_start > week - 56 GROUP BY job_category, skill
+), s AS (
+  SELECT *, recent::DOUBLE / nullif(sum(recent) OVER (PARTITION BY job_category), 0) AS recent_share,
+    earlier::DOUBLE / nullif(sum(earlier) OVER (PARTITION BY job_category), 0) AS earlier_share
+  FROM c
+)
+SELECT *, recent_share / nullif(earlier_share, 0) AS growth FROM s
+"""
+
 SKILL_POSTING_FREQUENCY_SQL = f"""
 WITH per AS (
   SELECT job_category, skill, count(DISTINCT posting_url)::BIGINT AS n_postings
@@ -196,3 +211,19 @@ def skill_posting_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skill_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings per category asking for two vocabulary terms together."""
     return counting.skill_pairs(_matched_with_posting(spark, tables_dir))
+
+
+def skill_trends(spark: SparkSession, tables_dir: str, weeks: int = 4) -> DataFrame:
+    """Skills that gain or lose share in a category: the latest weeks against as many before."""
+    last_week = _mentions(spark, tables_dir).agg(F.max(counting.week_start()).alias("week")).scalar()
+    return counting.skill_trends(_matched_with_posting(spark, tables_dir), last_week, weeks)
+
+
+def whole_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences per category of every vocabulary term, also of those made of several tokens."""
+    return phrases.count_phrases(_mentions(spark, tables_dir), _terms(spark, tables_dir))
+
+
+def skill_coverage_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, the order of skills in which each next one opens the most further postings."""
+    return coverage.coverage_plan(counting.posting_terms(_matched_with_posting(spark, tables_dir)))

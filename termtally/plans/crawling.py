@@ -205,6 +205,13 @@ def dead_posting_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl.dead_posting_links(state.owner, state.latest_exact)
 
 
+def next_crawl_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every URL a crawler must fetch next: known seeds, next pages and postings without a usable page."""
+    state = crawl_state(spark, tables_dir)
+    dead = crawl.dead_posting_links(state.owner, state.latest_exact)
+    return crawl.next_urls(state.seeds, state.reach, state.latest_by_key, state.nexts, dead)
+
+
 def unreachable_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetched listing pages that no seed reaches through next-page links."""
     state = crawl_state(spark, tables_dir)

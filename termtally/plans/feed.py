@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termtally.operators import counting
+from termtally.operators import counting, missing_categories
 from termtally.sources import tables
+from termtally.workspace import materialize, scratch_path
 
 MENTION_TOTAL_SQL = """
 SELECT count(*)::BIGINT AS n, count(*) FILTER (WHERE skill IS NOT NULL AND skill <> '')::BIGINT AS n_with_text
@@ -44,3 +45,11 @@ def distinct_mention_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skills_per_posting_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: postings, tag rows, and average and largest tag rows per posting."""
     return counting.skills_per_posting_stats(tables.skill_mentions(spark, tables_dir))
+
+
+def fill_missing_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A job category for every posting that lacks one in some row; also writes the filled feed."""
+    mentions = tables.skill_mentions(spark, tables_dir)
+    filled = materialize(missing_categories.fill_categories(mentions))
+    missing_categories.with_filled_categories(mentions, filled).write.parquet(scratch_path(spark, "filled-mentions"))
+    return filled

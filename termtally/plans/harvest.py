@@ -9,9 +9,12 @@ so a stop at any moment leaves either no output or the whole output.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from termtally.functions.urls import category_from_url
 from termtally.operators import crawl, page_scan
 from termtally.plans import crawling
 from termtally.sources import csv_files, tables
@@ -50,6 +53,44 @@ def harvest_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.select(F.coalesce("skill", F.lit("")).alias("skill"), "job_category")
 
 
+def harvest_report(state: crawling.CrawlState) -> DataFrame:
+    """Per category: seeds, dead seeds, reached listings, postings, dead postings and mentions."""
+    fetched = state.latest_exact.select(F.col("key").alias("url"))
+    listings = state.reach.select("url").distinct().select(category_from_url("url").alias("job_category"))
+    counted = {
+        "n_seeds": state.seeds,
+        "n_dead_seeds": state.seeds.join(fetched, "url", "left_anti"),
+        "n_listings": listings,
+        "n_postings": state.owner,
+        "n_dead_postings": crawl.dead_posting_links(state.owner, state.latest_exact),
+        "n_mentions": state.mentions(),
+    }
+    parts = [
+        rows.groupBy("job_category").agg(F.count(F.lit(1)).alias("n")).withColumn("what", F.lit(what))
+        for what, rows in counted.items()
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy("job_category").agg(
+        *[F.coalesce(F.sum(F.when(F.col("what") == what, F.col("n"))), F.lit(0)).alias(what) for what in counted]
+    )
+
+
+def harvest_report_job(spark: SparkSession, state: crawling.CrawlState, run_dir: str) -> DataFrame:
+    """Harvest into ``run_dir`` and report on it; a later run replaces all files of this one.
+
+    Leaves ``mentions`` (CSV with a header), ``dead-links`` (with reasons), ``total`` (the
+    number of mention records written) and ``report``, which is returned.
+    """
+    records = harvest_job(spark, state, f"{run_dir}/mentions", f"{run_dir}/dead-links")
+    spark.range(1).select(F.lit(records).alias("records")).write.mode("overwrite").parquet(f"{run_dir}/total")
+    harvest_report(state).write.mode("overwrite").parquet(f"{run_dir}/report")
+    return spark.read.parquet(f"{run_dir}/report")
+
+
+def harvest_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a harvest of the stored crawl requested, reached, missed and wrote, per category."""
+    return harvest_report_job(spark, crawling.crawl_state(spark, tables_dir), scratch_path(spark, "harvest-report"))
+
+
 def _bucket_path(progress_dir: str, bucket: int) -> str:
     return f"{progress_dir.rstrip('/')}/index/bucket={bucket}"
 

@@ -27,6 +27,8 @@ SELECT job_category, skill, amount, file_path,
 FROM ({_SCANNED}) s
 """
 
+REJECTED_COUNT_ROWS_SQL = f"SELECT * FROM ({SERVING_CONSTRAINTS_SQL}) c WHERE reason IS NOT NULL"
+
 _VALID = f"SELECT job_category, skill, amount FROM ({SERVING_CONSTRAINTS_SQL}) c WHERE reason IS NULL"
 
 INSERT_IF_ABSENT_SQL = f"""

@@ -77,7 +77,7 @@ def test_laws_order_and_repeated_terms(small, spark):
 
 @pytest.mark.parametrize("name", [
     "term_counts", "top_terms_by_category", "sorted_counts", "term_share", "category_totals",
-    "skill_category_spread", "weekly_term_counts", "skill_posting_frequency", "skill_pairs",
+    "skill_category_spread", "weekly_term_counts", "skill_posting_frequency", "skill_pairs", "skill_trends",
 ])
 def test_analysis_queries_match_sql(spark, sf001, duck, name):
     got = getattr(analysis, name)(spark, sf001).collect()

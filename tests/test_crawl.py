@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from conftest import bag
 from termtally.functions.urls import category_from_url
 from termtally.operators import crawl, page_scan
-from termtally.plans import crawling
+from termtally.plans import crawling, harvest
+from termtally.sources import csv_files
 
 ORIGIN = "https://jobs.example"
 TAG = ("<common-posting-requirements><h3><common-posting-item-tag><button>{}</button>"
@@ -49,6 +50,34 @@ def test_small_site_harvest(site):
                      ("big-data?page=1", "big-data?page=1", 0)}
 
 
+def test_next_urls_lead_to_a_whole_crawl(spark, site):
+    def wanted(state):
+        dead = crawl.dead_posting_links(state.owner, state.latest_exact)
+        return crawl.next_urls(state.seeds, state.reach, state.latest_by_key, state.nexts, dead)
+
+    cats = site.categories.union(spark.createDataFrame([("qa", "QA")], "job_category string, display_name string"))
+    failed = site.pages.withColumn("http_status", F.when(F.col("url").endswith("/job/3"), 500).otherwise(F.col("http_status")))
+    found = wanted(crawling.CrawlState(failed, site.boards, cats))
+    assert bag(found.collect()) == bag([
+        (ORIGIN + "/list/qa?page=1", "listing", "qa", "missing"), (ORIGIN + "/job/404", "posting", "backend", "missing"),
+        (ORIGIN + "/job/3", "posting", "big-data", "status_500")])
+    fetched = found.select((F.lit(100) + F.monotonically_increasing_id()).alias("page_id"), "url", F.lit(1).alias("board_id"),
+                           F.lit(dt.datetime(2027, 1, 1)).alias("fetched_at"), F.lit(200).alias("http_status"),
+                           F.lit("text/html").alias("content_type"), F.lit("<p>").alias("html"))
+    assert wanted(crawling.CrawlState(failed.unionByName(fetched), site.boards, cats)).collect() == []
+
+
+def test_harvest_report_counts_what_it_wrote(spark, site, tmp_dir):
+    cats = site.categories.union(spark.createDataFrame([("qa", "QA")], "job_category string, display_name string"))
+    state = crawling.CrawlState(site.pages, site.boards, cats)
+    for _ in range(2):
+        got = harvest.harvest_report_job(spark, state, tmp_dir + "/run").collect()
+        assert bag(got) == bag([("backend", 1, 0, 2, 3, 1, 3), ("big-data", 1, 0, 1, 1, 0, 2), ("qa", 1, 1, 0, 0, 0, 0)])
+        assert spark.read.parquet(tmp_dir + "/run/total").collect()[0].records == 5
+        assert csv_files.read_mentions(spark, tmp_dir + "/run/mentions").count() == 5
+        assert [r.reason for r in spark.read.parquet(tmp_dir + "/run/dead-links").collect()] == ["missing"]
+
+
 def test_scan_page_rules():
     rows = page_scan.scan_page(ORIGIN + "/list/x/y?page=1",
                                '<script>var a="</p><a class=posting-list-item href=/job/x>";</script><p>open'
