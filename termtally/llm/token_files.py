@@ -15,6 +15,7 @@ or repeated task does no harm.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import os
@@ -54,6 +55,30 @@ def opened(uri: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
 
 
+def _characters(kind: str) -> str:
+    """The characters of a Unicode kind up to U+FFFF, as ranges for a character class."""
+    every = "".join(map(chr, range(0x10000)))
+    return "".join(rf"\u{m.start():04x}-\u{m.end() - 1:04x}" for m in regex.finditer(f"{kind}+", every))
+
+
+@functools.cache
+def _plain_words() -> re.Pattern:
+    """WORD for texts without characters above U+FFFF, in terms of the standard library.
+
+    It knows no such kinds of characters, so they are written out, but it is twice as fast.
+    """
+    letter, number, space = map(_characters, (r"\p{L}", r"\p{N}", r"\s"))
+    return re.compile(
+        rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+"
+    )
+
+
+def words_of(text: str) -> list[str]:
+    """The words that a byte-level tokenizer cuts a text into."""
+    plain = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
+    return _plain_words().findall(text) if plain else regex.findall(WORD, text)
+
+
 class Encoder:
     """Ids of texts by a tokenizer file's content, as the smallest numbers that hold them.
 
@@ -83,7 +108,7 @@ class Encoder:
             if self.by_word:
                 if len(self.words) > REMEMBERED:
                     self.words.clear()
-                found = b"".join(map(self.words.__getitem__, regex.findall(WORD, t or "")))
+                found = b"".join(map(self.words.__getitem__, words_of(t or "")))
             else:
                 ids = self.tokenizer.encode_batch_fast([t or ""], add_special_tokens=False)[0].ids
                 found = np.array(ids, self.type).tobytes()

@@ -12,6 +12,7 @@ import zlib
 
 import numpy as np
 import pytest
+import regex
 import xxhash
 from pyspark.sql import functions as F
 
@@ -148,6 +149,15 @@ def test_token_files_hold_every_document(spark, docs, empty, texts, tmp_path):
         token_files.TokenFile(f"{tmp_path}/tokens", one.file)
 
 
+def test_words_are_cut_alike_with_and_without_rare_characters():
+    rng = random.Random(3)
+    near = [chr(rng.randrange(0xD800)) for _ in range(500)] + list(" \n\t\x1c\x85\u3000'stdlvem1a²Ⅷé") * 20
+    for letters in (near, near + ["😀", "𝒳", "𝟙"] * 20):
+        for _ in range(3000):
+            text = "".join(rng.choices(letters, k=30))
+            assert token_files.words_of(text) == regex.findall(token_files.WORD, text)
+
+
 def test_pseudonyms_keep_format_and_links(docs, empty):
     names = pseudonyms.Pseudonyms(b"key")
     for n in (2, 3, 97, 1000):
