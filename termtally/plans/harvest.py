@@ -1,14 +1,16 @@
 """Harvest jobs that write their results: the plain run and a resumable run.
 
 The expensive part of a harvest is parsing the stored HTML.  The resumable run parses
-the crawl in hash buckets of page_id, and commits each bucket's narrow index to the
-progress folder as its own Spark write; a restarted run reads the committed buckets
-and parses only the missing ones.  The mention output is written last, in one commit,
+the crawl's files in groups, and commits each group's narrow index to the progress
+folder as its own Spark write; a restarted run reads the committed groups and parses
+only the missing ones.  The mention output is written last, in one commit,
 so a stop at any moment leaves either no output or the whole output.
 """
 
 from __future__ import annotations
 
+import hashlib
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,7 +22,7 @@ from termtally.plans import crawling
 from termtally.sources import csv_files, tables
 from termtally.workspace import path_exists, scratch_path
 
-BUCKETS = 16
+PARTS = 16
 
 
 def harvest_job(
@@ -91,44 +93,33 @@ def harvest_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return harvest_report_job(spark, crawling.crawl_state(spark, tables_dir), scratch_path(spark, "harvest-report"))
 
 
-def _bucket_path(progress_dir: str, bucket: int) -> str:
-    return f"{progress_dir.rstrip('/')}/index/bucket={bucket}"
-
-
-def _committed(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path + "/_SUCCESS")
-
-
 def resumable_harvest(
-    spark: SparkSession,
-    tables_dir: str,
-    progress_dir: str,
-    output_dir: str,
-    buckets: int = BUCKETS,
-    max_buckets_per_run: int | None = None,
+    state: crawling.CrawlState, progress_dir: str, output_dir: str, parts: int = PARTS, max_parts_per_run: int | None = None
 ) -> bool:
     """Harvest with saved progress; returns True once the output is complete.
 
-    Call again with the same arguments after a stop (or when ``max_buckets_per_run``
-    ended a run early) to continue.  The output folder holds (skill, job_category)
-    Parquet rows of exactly one harvest.
+    Call again with the same arguments after a stop (or when ``max_parts_per_run`` ended a
+    run early) to continue.  A part is a group of the crawl's files, named for them, so each
+    file is read and parsed once, and only changed groups are parsed again when files were
+    added in between.  The output folder holds (skill, job_category) Parquet rows of exactly
+    one harvest.
     """
-    pages = tables.crawl_pages(spark, tables_dir)
-    parsed_now = 0
-    for bucket in range(buckets):
-        path = _bucket_path(progress_dir, bucket)
-        if _committed(spark, path):
+    spark = state.pages.sparkSession
+    file = F.col("_metadata.file_path")
+    names = sorted(row[0] for row in state.pages.select(file).distinct().collect())
+    paths, parsed_now = [], 0
+    for group in (names[i::parts] for i in range(min(parts, len(names)))):
+        path = f"{progress_dir.rstrip('/')}/index/{hashlib.sha256(chr(10).join(group).encode()).hexdigest()}"
+        paths.append(path)
+        if path_exists(spark, f"{path}/_SUCCESS"):
             continue
-        if max_buckets_per_run is not None and parsed_now >= max_buckets_per_run:
+        if max_parts_per_run is not None and parsed_now >= max_parts_per_run:
             return False
-        part = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(buckets)) == bucket)
-        page_scan.index_pages(part).write.mode("overwrite").parquet(path)
+        page_scan.index_pages(state.pages.where(file.isin(group))).write.mode("overwrite").parquet(path)
         parsed_now += 1
-    index = spark.read.parquet(*[_bucket_path(progress_dir, b) for b in range(buckets)])
-    state = crawling.CrawlState(
-        pages, tables.job_boards(spark, tables_dir), tables.job_categories(spark, tables_dir), index
-    )
-    state.mentions().write.mode("overwrite").parquet(output_dir)
+    index = spark.read.parquet(*paths) if paths else page_scan.index_pages(state.pages)
+    crawl_index = replace(state, saved_index=index)
+    crawl_index.mentions().write.mode("overwrite").parquet(output_dir)
     return True
 
 
@@ -136,10 +127,10 @@ def read_harvest(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(output_dir).select("skill", "job_category")
 
 
-def harvest_resume(spark: SparkSession, tables_dir: str, buckets_per_run: int = 4) -> DataFrame:
-    """Harvest in bounded runs of ``buckets_per_run`` parsed buckets, resuming from saved progress."""
-    progress = scratch_path(spark, "harvest-progress")
-    output = scratch_path(spark, "harvest-output")
-    while not resumable_harvest(spark, tables_dir, progress, output, max_buckets_per_run=buckets_per_run):
+def harvest_in_runs(state: crawling.CrawlState, parts_per_run: int = 4) -> DataFrame:
+    """Harvest in runs of at most ``parts_per_run`` parsed parts, each going on from saved progress."""
+    spark = state.pages.sparkSession
+    progress, output = scratch_path(spark, "harvest-progress"), scratch_path(spark, "harvest-output")
+    while not resumable_harvest(state, progress, output, max_parts_per_run=parts_per_run):
         pass
     return read_harvest(spark, output)

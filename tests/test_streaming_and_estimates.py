@@ -66,11 +66,21 @@ def test_streaming_publish_equals_batch(spark, sf001, tmp_dir):
 
 
 def test_resumed_harvest_equals_one_run(spark, sf001, tmp_dir):
+    whole = crawling.crawl_state(spark, sf001)
+    last = F.pmod("page_id", F.lit(9)) == 8
+    whole.pages.where(~last).repartition(6).write.parquet(f"{tmp_dir}/pages")
     progress, out = f"{tmp_dir}/progress", f"{tmp_dir}/out"
-    assert not harvest.resumable_harvest(spark, sf001, progress, out, max_buckets_per_run=5)
-    assert not os.path.exists(out)
-    assert harvest.resumable_harvest(spark, sf001, progress, out)
-    assert bag(harvest.read_harvest(spark, out).collect()) == bag(crawling.harvest_mentions(spark, sf001).collect())
+
+    def run(limit=None):
+        state = crawling.CrawlState(spark.read.parquet(f"{tmp_dir}/pages"), whole.boards, whole.categories)
+        return harvest.resumable_harvest(state, progress, out, max_parts_per_run=limit)
+
+    assert not run(4) and not os.path.exists(out)
+    assert run(2) and len(os.listdir(f"{progress}/index")) == 6
+    # A file that arrives later is the only one to be parsed again.
+    whole.pages.where(last).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/pages")
+    assert run(1) and len(os.listdir(f"{progress}/index")) == 7
+    assert bag(harvest.read_harvest(spark, out).collect()) == bag(whole.mentions().collect())
 
 
 def test_weekly_stream_counts_rows_in_time(spark, tmp_dir):
