@@ -74,3 +74,15 @@ def test_latest_only_replaces_table(spark, tmp_dir):
         rows = serving_store.read_serving(spark, path).collect()
         assert bag((r.job_category, r.skill, r.amount) for r in rows) == bag([("a", "X", 2), ("a", "X", 3)])
         assert len({r.id for r in rows}) == 2
+
+
+def test_rejected_rows_are_those_with_a_reason(spark, sf001, duck, tmp_dir):
+    # Rows made up to break each limit of the serving table, beside the stored ones.
+    bad = [(None, "A", 1), ("a", None, 1), ("a", "A", None), ("a" * 11, "A", 1), ("a", "A" * 41, 1), ("a", "A", 1 << 31), ("a", "A", 1)]
+    rows = spark.createDataFrame([(*r, "store/skill_counts/x.csv") for r in bad], "job_category string, skill string, amount long, file_path string")
+    stored = spark.read.parquet(f"{sf001}/count_files.parquet").select(rows.columns)
+    stored.unionByName(rows).coalesce(1).write.parquet(f"{tmp_dir}/count_files.parquet")
+    got = publishing.rejected_count_rows(spark, tmp_dir).collect()
+    con = duck.cursor()
+    con.execute(f"CREATE TEMP VIEW count_files AS SELECT * FROM '{tmp_dir}/count_files.parquet/*.parquet'")
+    assert len(got) >= 6 and bag(got) == bag(con.execute(serving.REJECTED_COUNT_ROWS_SQL).fetchall())
