@@ -5,6 +5,8 @@ chunk ends at the next word.  The hash sees only the last 21 bytes, so after an
 the same text is cut at the same places again.  Chunks are compared by 64-bit digests.
 
 The first document (smallest doc_id) that has a chunk keeps it; elsewhere it is a repeat.
+A document is an id with a text: equal rows are one document, different texts of one id are
+several, in the order of their hashes.
 Chunks are short, so single ones repeat by chance; only neighbouring repeats that add up to
 a passage of ``min_bytes`` are removed.
 """
@@ -14,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .batches import map_texts
@@ -52,39 +54,48 @@ def chunk_starts(text: bytes) -> np.ndarray:
 
 
 def chunks(docs: DataFrame) -> DataFrame:
-    """doc_id, span (first byte in the upper and length in the lower 32 bits) and digest."""
+    """doc_id, text_key, span (first byte in the upper and length in the lower 32 bits) and digest."""
 
     def work():
         def do(keys: list, texts: list) -> list[list]:
-            out: list[list] = [[], [], []]
+            out: list[list] = [[], [], [], []]
             for key, t in zip(keys, texts):
-                if not t or key is None:
+                if not t or key["doc_id"] is None:
                     continue
                 starts = chunk_starts(t)
                 stops = np.append(starts[1:], len(t))
                 bounds = list(zip(starts.tolist(), stops.tolist()))
                 digests = np.array([xxhash.xxh3_64_intdigest(t[a:b].rstrip()) for a, b in bounds], np.uint64)
-                out[0] += [key] * len(bounds)
-                out[1] += (starts << 32 | stops - starts).tolist()
-                out[2] += digests.view(np.int64).tolist()
+                out[0] += [key["doc_id"]] * len(bounds)
+                out[1] += [key["text_key"]] * len(bounds)
+                out[2] += (starts << 32 | stops - starts).tolist()
+                out[3] += digests.view(np.int64).tolist()
             return out
 
         return do
 
-    return map_texts(docs, work, "doc_id bigint, span bigint, digest bigint", as_bytes=True)
+    keyed = docs.select(F.struct("doc_id", _text_key().alias("text_key")).alias("key"), "text")
+    return map_texts(keyed, work, "doc_id bigint, text_key bigint, span bigint, digest bigint", "key", as_bytes=True)
+
+
+def _text_key() -> Column:
+    """Tells different texts of one doc_id apart."""
+    return F.xxhash64(F.col("text").cast("string"))
 
 
 def repeats(docs: DataFrame) -> DataFrame:
-    """doc_id and its repeated chunks: (span, digest, whether this document is their first).
+    """doc_id, text_key and the repeated chunks: (span, digest, whether this document is their first).
 
     Occurrences are counted before the shuffle, so a passage in very many documents is no
-    bottleneck, and only repeated chunks are gathered by document.
+    bottleneck, and only repeated chunks are gathered by document.  Equal rows bring equal
+    chunks, which are gathered once.
     """
     cut = chunks(docs)
-    often = cut.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where("n > 1")
+    document = F.struct("doc_id", "text_key")
+    often = cut.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(document).alias("first")).where("n > 1")
     found = cut.join(often, "digest")
-    return found.groupBy("doc_id").agg(
-        F.collect_list(F.struct("span", "digest", (F.col("doc_id") == F.col("first")).alias("own"))).alias("chunks")
+    return found.groupBy("doc_id", "text_key").agg(
+        F.collect_set(F.struct("span", "digest", (document == F.col("first")).alias("own"))).alias("chunks")
     )
 
 
@@ -107,9 +118,9 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """The documents without passages that an earlier document, or they themselves, had before.
 
     Returns doc_id, text (what is left), n_removed (passages), removed_bytes (of UTF-8) and
-    spans (their first and end byte in the old text).  Documents should have unique ids; of
-    rows that share one, each is cut where the chunks of all say so only if its text is the
-    same.  Null texts stay null; rows without an id stay whole.
+    spans (their first and end byte in the old text).  Each input row gives one row; rows with
+    the same id and text are one document and are cut alike.  Null texts stay null; rows
+    without an id stay whole.
     """
 
     @F.arrow_udf("struct<text: string, spans: array<struct<start: bigint, end: bigint>>>")
@@ -125,8 +136,11 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         return pa.StructArray.from_arrays([pa.array(new, pa.string()), pa.array(spans, kind)], ["text", "spans"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").cast("binary").alias("old"))
-    done = texts.join(repeats(docs), "doc_id", "left").select("doc_id", cut("old", "chunks").alias("new"))
+    texts = docs.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), _text_key().alias("text_key"),
+        F.col("text").cast("string").cast("binary").alias("old"),
+    )
+    done = texts.join(repeats(docs), ["doc_id", "text_key"], "left").select("doc_id", cut("old", "chunks").alias("new"))
     size = F.aggregate("new.spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return done.select(
         "doc_id", "new.text", F.size("new.spans").alias("n_removed"), size.alias("removed_bytes"), "new.spans"

@@ -126,6 +126,19 @@ def test_repeated_passage_is_removed_after_an_insertion(spark, docs, empty):
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+def test_rows_that_share_an_id_keep_one_occurrence(spark):
+    rng = random.Random(2)
+    made = lambda n: " ".join("".join(rng.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(n))
+    twice, passage, one, other = made(60), made(60), made(40), made(50)
+    rows = [(1, twice), (1, twice), (2, f"{one} {passage}"), (2, f"{other} {passage}"), (3, twice)]
+    got = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.text for r in got if r.doc_id == 1] == [twice, twice]
+    assert [r.text for r in got if r.doc_id == 3] == [""]
+    left = sorted((r.text for r in got if r.doc_id == 2), key=len)
+    assert sum(passage in t for t in left) == 1 and left[0] not in (rows[2][1], rows[3][1])
+    assert all(any(t.startswith(start) for t in left) for start in (one, other))
+
+
 def test_token_files_hold_every_document(spark, docs, empty, texts, tmp_path):
     from tokenizers import Tokenizer
 
