@@ -10,17 +10,19 @@ The probability of a word after another is
     (pairs + PRIOR * p(word)) / (count of the word before + PRIOR)
 
 with p(word) from exact counts.  What is sent to all workers has a bound: exact counts of the
-``HEAD`` most frequent words at most, and ``FILTER_BYTES`` of the filter at a time.  Rarer
-words are counted by a join, and a filter beyond that size is worked off in several passes.
+``HEAD`` most frequent words at most, and ``FILTER_BYTES`` of the filter at a time.  The exact
+counts of rarer words are joined to the texts that have them, and a filter beyond that size is worked off in several passes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,6 +133,39 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return _texts(docs).mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def counts_of(words: np.ndarray, known: np.ndarray, n_known: np.ndarray) -> np.ndarray:
+    """The count of each word by a sorted list of known ones; 0 for others."""
+    if not len(known):
+        return np.zeros(len(words))
+    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    return np.where(known[at] == words, n_known[at], 0.0)
+
+
+def with_rare_counts(keyed: DataFrame, tail: DataFrame, head: Broadcast) -> DataFrame:
+    """Add to each ``key`` the words of its text that ``tail`` counts (rare) and their counts (n_rare).
+
+    Words are looked up once for each different text.
+    """
+
+    def work():
+        def do(keys: list, texts: list) -> list[list]:
+            found, starts = tokens(texts)
+            words = found.view(np.int64)
+            outside = counts_of(words, *head.value) == 0
+            parts = zip(np.split(words, starts[1:]), np.split(outside, starts[1:]))
+            return [[k["text_key"] for k in keys], [np.unique(w[o]).tolist() for w, o in parts]]
+
+        return do
+
+    rare = map_texts(keyed, work, "text_key bigint, words array<bigint>", "key", as_bytes=True)
+    counted = (
+        rare.where(F.size("words") > 0).dropDuplicates(["text_key"]).select("text_key", F.explode("words").alias("word"))
+        .join(tail, "word").groupBy("text_key").agg(F.collect_list(F.struct("word", "n")).alias("found"))
+    )
+    key = F.col("key").withField("rare", F.col("found.word")).withField("n_rare", F.col("found.n"))
+    return keyed.join(counted, F.col("key.text_key") == F.col("text_key"), "left").select(key.alias("key"), "text")
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("string").cast("binary").alias("text"))
 
@@ -201,9 +236,8 @@ def model_scores(docs: DataFrame) -> DataFrame:
     head = words.where(F.col("n") >= lowest).toArrow()
     order = np.argsort(head["word"].to_numpy())
     head_words, head_counts = head["word"].to_numpy()[order], head["n"].to_numpy()[order].astype(np.float64)
+    del head, order
     tail = words.where(F.col("n") < lowest)
-    rare_words, rare_tokens = tail.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    rare = rare_tokens / rare_words if rare_words else 0.0  # stands for the count of a word beyond the head
     size = learned.agg(F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0))).first()[0]
     segments = max(16, -(-size // SEGMENT_BYTES))
     built = materialize(filter_segments(learned, segments))
@@ -219,21 +253,24 @@ def model_scores(docs: DataFrame) -> DataFrame:
     counts = spark.sparkContext.broadcast((head_words, head_counts))
     text_key = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
     keyed = docs.select(F.struct("doc_id", held_out().alias("held_out"), text_key.alias("text_key")).alias("key"), "text")
+    if not tail.isEmpty():
+        keyed = with_rare_counts(keyed, tail, counts)
+        keyed = materialize(keyed) if passes[1:] else keyed  # one pass reads the texts only once
 
     def scored(number: int, chosen: list[int]) -> DataFrame:
         parts = built.where(F.col("segment").between(chosen[0], chosen[-1])).collect() if chosen else []
         sent = spark.sparkContext.broadcast({r["segment"]: bytes(r["data"]) for r in parts})
 
         def work():
-            known, n_known = counts.value
             held = CountFilter(segments, sent.value)
 
             def do(keys: list, texts: list) -> list[list]:
                 found, starts = tokens(texts)
                 signed = found.view(np.int64)
-                at = np.minimum(np.searchsorted(known, signed), max(0, len(known) - 1))
-                in_head = known[at] == signed if len(known) else np.zeros(len(found), bool)
-                c = np.where(in_head, n_known[at], rare) if len(known) else np.full(len(found), rare)
+                c = counts_of(signed, *counts.value)
+                if rare := [k for k in keys if k.get("rare")]:
+                    words, first = np.unique(np.concatenate([k["rare"] for k in rare]), return_index=True)
+                    c += counts_of(signed, words, np.concatenate([k["n_rare"] for k in rare])[first])
                 p = (c + 0.5) / mass
                 both = held.counts(pairs(found)) if sizes else np.full(len(found), 0.0 if number == 0 else -1.0)
                 end = c[starts[0] + np.flatnonzero(found == END)[0]] if len(found) else 0.0
@@ -241,13 +278,10 @@ def model_scores(docs: DataFrame) -> DataFrame:
                 both = np.minimum(both, np.minimum(c, before).clip(1))
                 score = np.where(both < 0, 0.0, np.log10((np.maximum(both, 0) + PRIOR * p) / (np.maximum(before, both) + PRIOR)))
                 total_of = lambda x: np.add.reduceat(x, starts).tolist()
-                rest = [x.tolist() for x in np.split(signed, starts[1:])] if number == 0 else []
-                outside = [x for x in np.split(~in_head, starts[1:])] if number == 0 else []
                 return [
                     [k["doc_id"] for k in keys], [k["held_out"] for k in keys], [k["text_key"] for k in keys],
-                    np.diff(np.append(starts, len(found))).tolist(), total_of(in_head.astype(np.int64)),
-                    total_of(np.where(in_head, np.log10(p), 0.0)), total_of(score),
-                    [[w for w, o in zip(ws, os) if o] if os.any() else [] for ws, os in zip(rest, outside)] or [None] * len(keys),
+                    np.diff(np.append(starts, len(found))).tolist(), total_of((c > 0).astype(np.int64)),
+                    total_of(np.log10(p)), total_of(score),
                 ]
 
             return do
@@ -255,25 +289,15 @@ def model_scores(docs: DataFrame) -> DataFrame:
         kind = docs.schema["doc_id"].dataType.simpleString()
         return map_texts(
             keyed, work,
-            f"doc_id {kind}, held_out boolean, text_key bigint, n_tokens bigint, known bigint, base double, score double, rare array<bigint>",
+            f"doc_id {kind}, held_out boolean, text_key bigint, n_tokens bigint, n_known bigint, base_score double, score double",
             "key", "text", as_bytes=True,
         )
 
-    first = materialize(scored(0, passes[0]))
-    # Rare words: their exact counts come by a join, once for each different text.
-    looked_up = (
-        first.where(F.size("rare") > 0).dropDuplicates(["text_key"]).select("text_key", F.explode("rare").alias("word"))
-        .join(tail, "word", "left").groupBy("text_key")
-        .agg(F.count("n").alias("known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(mass))).alias("base"))
-        .select("text_key", "known", "base", F.lit(0.0).alias("score"))
-    )
-    zero = F.lit(0).cast("bigint").alias("known"), F.lit(0.0).alias("base")
-    for number, chosen in enumerate(passes[1:], 1):
-        more = scored(number, chosen).dropDuplicates(["text_key"])
-        looked_up = looked_up.unionByName(more.select("text_key", *zero, "score"))
-    added = looked_up.groupBy("text_key").agg(*[F.sum(c).alias(f"more_{c}") for c in ("known", "base", "score")])
-    plus = lambda c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0))
-    return first.join(added, "text_key", "left").select(
-        "doc_id", "held_out", "n_tokens", plus("known").alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        plus("base").alias("base_score"), plus("score").alias("score"),
+    out = scored(0, passes[0])
+    if passes[1:]:
+        more = [scored(i, chosen).dropDuplicates(["text_key"]).select("text_key", "score") for i, chosen in enumerate(passes[1:], 1)]
+        added = reduce(DataFrame.unionByName, more).groupBy("text_key").agg(F.sum("score").alias("more"))
+        out = out.join(added, "text_key", "left").withColumn("score", F.col("score") + F.coalesce("more", F.lit(0)))
+    return out.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score"
     )

@@ -224,6 +224,7 @@ def test_quality_is_learned_for_held_out_documents(spark, docs, empty):
     got = quality_model.quality_scores(table.drop("quality"), table.select("doc_id", "quality")).join(table, "doc_id").collect()
     held = [r for r in got if r.held_out]
     assert len(held) > 60 and sum(r.predicted == r.quality for r in held) / len(held) > 0.95
+        assert math.isclose(whole[i].score, small[i].score, rel_tol=1e-9)
     none = empty.select("doc_id", F.lit(None).cast("int").alias("quality"))
     assert all(r.score == 0.5 for r in quality_model.quality_scores(docs, none).collect())
     assert quality_model.quality_scores(empty, none).count() == 0
