@@ -207,10 +207,23 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
 
 
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """Keep the document with the smallest doc_id of each class, with all its columns.
+    """Keep one row of each class, with all its columns: the one with the smallest doc_id.
 
-    Rows that share a doc_id count as one document; rows without one are kept.
+    Of several texts with that id the one with the smallest hash stays, and of rows equal in
+    both any one.  A row without an id stays only if its whole class has none.
     """
-    classes = near_duplicates(docs, shingle, max_bits)
-    dropped = classes.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_key"))
+    classes = near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle, max_bits)
+    # Rows that are the only one of their class need no mark.
+    marks = materialize(
+        classes.groupBy(F.col("doc_id").alias("__row")).agg(
+            F.first(F.col("doc_id") == F.col("component_id")).alias("__stays"), F.count(F.lit(1)).alias("n")
+        ).where("not __stays or n > 1").drop("n")
+    )
+    keyed = docs.withColumn("__row", row)
+    kept = keyed.join(bounded_broadcast(marks), "__row", "left_anti")
+    repeated = marks.where("__stays")
+    if not repeated.isEmpty():
+        several = keyed.join(bounded_broadcast(repeated), "__row", "left_semi")
+        kept = kept.unionByName(several.dropDuplicates(["__row"]))
+    return kept.drop("__row")

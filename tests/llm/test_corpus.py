@@ -81,6 +81,14 @@ def test_near_duplicates_link_as_all_pairs_do(docs, empty, texts):
     assert kept.columns == docs.columns and kept.where("doc_id is not null").count() == len(set(label))
 
 
+def test_one_row_of_each_class_stays(spark):
+    rng = random.Random(6)
+    a, b, c, d = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(80)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, a), (4, d), (4, d), (3, d)]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, 1), (b, 2), (c, None), (d, 3)])
+
+
 def test_large_bucket_links_like_all_pairs():
     rng = np.random.default_rng(3)
     flips = np.uint64(1) << rng.integers(0, 64, (400, 4), dtype=np.uint64)
