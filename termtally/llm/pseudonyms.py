@@ -35,7 +35,7 @@ PATTERN = re.compile(
       |(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w)|\+\d{8,15}(?!\w))
       |(?P<iban>[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w))
     )
-    |(?P<secret>(?:token|key|secret|password)["']?\s*[:=]\s*["']?(?P<value>[0-9a-f]{16,}|[0-9A-F]{16,}))""",
+    |(?P<secret>(?i:token|key|secret|password)["']?\s*[:=]\s*["']?(?P<value>[0-9a-f]{16,}|[0-9A-F]{16,}))""",
     re.VERBOSE,
 )
 #: Texts with none of these hold nothing to replace.
@@ -178,7 +178,8 @@ def pseudonymised(docs: DataFrame, key: str, text_column: str = "text", count_co
 
     Replaced are e-mail addresses, IPv4 addresses, card numbers (valid check digit), IBANs
     (valid check digits), dates from 1900 to 2099, phone numbers written with separators or
-    a plus sign, social security numbers and hexadecimal secrets after a word such as token.
+    a plus sign, social security numbers and hexadecimal secrets after a word such as token,
+    in capitals or not.
     Numbers that fail their check stay.  A null text stays null.  ``count_column`` names a
     column to add with the number of values replaced.  Every row stays one row.
     """

@@ -201,6 +201,9 @@ def test_model_has_exact_word_counts_with_any_bounds(docs, empty, texts, monkeyp
     learned = [w for i, ws in enumerate(words) if zlib.crc32(str(i).encode()) % 5 != 1 for w in ws] + [b"no", b"id", b"at", b"all", None]
     count = {w: learned.count(w) for w in set(learned)}
     mass = len(learned) + 0.5 * (len(count) + 1)
+    for before, value in (("TOKEN = ", "9233A8EC51B07D46"), ("Token: ", "9233a8ec51b07d46"), ("API_KEY=", "0123456789ABCDEF0")):  # made up
+        out, n = names.replaced(before + value)
+        assert n == 1 and out.startswith(before) and value not in out and len(out) == len(before + value)
     whole = by_id(bloom_model.model_scores(docs))
     monkeypatch.setattr(bloom_model, "FILTER_BYTES", 100)
     passes = by_id(bloom_model.model_scores(docs))
