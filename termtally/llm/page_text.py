@@ -35,10 +35,17 @@ BLOCKS = frozenset(
     "p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre hr address figcaption caption legend summary details thead tbody tfoot head".split()
 )
 BOILERPLATE = frozenset("nav footer aside form menu dialog".split())
-#: Words in a class or id that mark what is around the text.
+#: Elements that hold the text or name a part of it, whatever their class says.
+UNMARKED = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
+_AROUND = (
+    "ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe"
+    "|menu|nav|navbar|navigation|breadcrumbs?|sidebar|related|share|social|comments?|disqus|footer|copyright|login|search"
+)
+#: Names (class, id or role) that mark what is around the text.  All parts of a name must say
+#: so or be neutral: site-footer and cookie-banner do, has-sidebar and search-api do not.
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe"
-    r"|menu|nav|navbar|navigation|breadcrumbs?|sidebar|related|share|social|comments?|disqus|footer|copyright|login|search)(?:$|[\s_-])",
+    rf"(?<!\S)(?:(?:site|page|main|global|top|bottom|primary|secondary)[_-])*(?:{_AROUND})"
+    rf"(?:[_-](?:{_AROUND}|container|wrapper|wrap|box|bar|list|links|widget|block|area|section|buttons|posts))*(?!\S)",
     re.IGNORECASE,
 )
 _TAG = re.compile(
@@ -110,7 +117,7 @@ def blocks_of(page: str) -> list[Block]:
                 at = end.end() if end else at
         elif tag in CONTAINERS or tag in BLOCKS:
             links = 0
-            names = "" if closing or "=" not in m[3] else " ".join(filter(None, sum(_NAMES.findall(m[3]), ())))
+            names = "" if closing or tag in UNMARKED or "=" not in m[3] else " ".join(filter(None, sum(_NAMES.findall(m[3]), ())))
             marked = bool(names and MARKS.search(names))
             if tag in CONTAINERS:
                 if closing:

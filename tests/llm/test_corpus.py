@@ -286,6 +286,14 @@ def test_pieces_equal_the_library(docs, empty, texts):
         assert got[i].decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
     assert piece_codec.piece_codes(empty, file).count() == 0
 
+def test_names_of_containers_and_headings_do_not_hide_text():
+    long = "The stones of the river are under the light, and the walks of the town go on by the water for as long as it is day."
+    page = f"""<body class="has-sidebar"><div class="with-sidebar"><article class="post comments-open"><h2 id="related-work">Related work</h2>
+      <p>{long}</p><h2 id="search">Search</h2><p id="search-api">{long}</p></article></div>
+      <div class="site-footer">{long}</div><div id="x" class="big cookie-banner">{long}</div></body>"""
+    assert page_text.main_text(page) == f"Related work\n\n{long}\n\nSearch\n\n{long}"
+
+
 
 def test_benchmark_words_are_found_exactly(spark, docs, empty, texts):
     cut = (texts[20] or "").split()
