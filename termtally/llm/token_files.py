@@ -83,7 +83,8 @@ class Encoder:
     """Ids of texts by a tokenizer file's content, as the smallest numbers that hold them.
 
     A byte-level tokenizer encodes each word by itself, so its model is asked once for each
-    word, and a task remembers the answers; other kinds get whole texts.
+    word, and a task remembers the answers; other kinds get whole texts.  Added tokens, such as
+    <|endoftext|>, have their own id wherever a text holds them, and words end there.
     """
 
     def __init__(self, tokenizer: str):
@@ -91,16 +92,18 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         parts = json.loads(tokenizer)
         split = parts["pre_tokenizer"] or {}
         self.by_word = (
             split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
-            and not parts["normalizer"] and all(t["special"] for t in parts["added_tokens"])
+            and not parts["normalizer"] and not any(t[k] for t in parts["added_tokens"] for k in ("single_word", "lstrip", "rstrip"))
         )
         size = self.tokenizer.get_vocab_size()
         self.words = _Words(self.tokenizer.model, [i.tobytes() for i in np.arange(size, dtype=self.type)])
+        self.added = {t["content"]: np.array([t["id"]], self.type).tobytes() for t in parts["added_tokens"]}
+        longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
+        self.cuts = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self.end = np.array([END], self.type).tobytes()
 
     def ids(self, texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -108,7 +111,9 @@ class Encoder:
             if self.by_word:
                 if len(self.words) > REMEMBERED:
                     self.words.clear()
-                found = b"".join(map(self.words.__getitem__, words_of(t or "")))
+                found = b"".join([
+                    self.added.get(part) or b"".join(map(self.words.__getitem__, words_of(part))) for part in self.cuts.split(t or "")
+                ])
             else:
                 ids = self.tokenizer.encode_batch_fast([t or ""], add_special_tokens=False)[0].ids
                 found = np.array(ids, self.type).tobytes()

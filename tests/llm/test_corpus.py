@@ -152,7 +152,6 @@ def test_token_files_hold_every_document(spark, docs, empty, texts, tmp_path):
 
     file = f"{TOKENIZERS}/byte_bpe_50k.json"
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     files = token_files.write_tokens(docs, file, f"{tmp_path}/tokens")
     got = by_id(token_files.read_tokens(files, f"{tmp_path}/tokens"))
     start = got[None].n_tokens
@@ -170,6 +169,16 @@ def test_token_files_hold_every_document(spark, docs, empty, texts, tmp_path):
         token_files.TokenFile(f"{tmp_path}/tokens", one.file)
 
 
+def test_added_tokens_have_their_own_id():
+    from tokenizers import Tokenizer
+
+    file = f"{TOKENIZERS}/byte_bpe_50k.json"
+    texts = ["one <|endoftext|> two", "<|endoftext|><|endoftext|>", "end  <|endoftext|>\n", "<|endoftext|", None]
+    got = list(token_files.Encoder(open(file, encoding="utf-8").read()).ids(texts))
+    for t, ids in zip(texts, got, strict=True):
+        assert ids.tolist() == [*Tokenizer.from_file(file).encode(t or "", add_special_tokens=False).ids, 0]
+
+
 def test_words_are_cut_alike_with_and_without_rare_characters():
     rng = random.Random(3)
     near = [chr(rng.randrange(0xD800)) for _ in range(500)] + list(" \n\t\x1c\x85\u3000'stdlvem1a²Ⅷé") * 20
