@@ -5,8 +5,8 @@ passage is encoded: its byte frequencies and how little it repeats itself go thr
 learned layer.  Learned gated attention (tanh and sigmoid branches) weighs the passages, and
 the weighted sum is scored.  So one bad stretch can decide over a long document.
 
-The small network is trained on the driver from a bounded sample of labelled documents
-(``SAMPLE`` of either label, chosen by hash); scoring runs where the documents are read.
+The small network is trained on the driver from all passages of a bounded sample of labelled
+documents (``SAMPLE`` of either label, chosen by hash; fewer if they are very long); scoring runs where the documents are read.
 """
 
 from __future__ import annotations
@@ -15,14 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PASSAGE = 1000
 FEATURES = 258
 HIDDEN, GATES = 24, 12
-#: Documents of each label to learn from, and passages of each that are looked at then.
-SAMPLE, SAMPLE_PASSAGES = 2000, 40
+#: Documents of each label to learn from, and passages from which on no further one is added.
+SAMPLE, ENOUGH_PASSAGES = 2000, 50_000
 STEPS, BAGS = 500, 128
 SEED = 7
 
@@ -146,15 +146,14 @@ def train(docs: DataFrame, labels: DataFrame) -> AttentionModel:
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        def one(text: bytes | None) -> bytes:
-            x = passages(text or b"")
-            return x[np.linspace(0, len(x) - 1, min(len(x), SAMPLE_PASSAGES)).astype(int)].astype(np.float16).tobytes()
-
-        return pa.array([one(t) for t in texts.to_pylist()], pa.binary())
+        return pa.array([passages(t or b"").astype(np.float16).tobytes() for t in texts.to_pylist()], pa.binary())
 
+    before = Window.partitionBy("quality").orderBy(order, "doc_id", "x").rowsBetween(Window.unboundedPreceding, -1)
     rows = (
         docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(picked), "doc_id")
-        .select("doc_id", "quality", encoded("text").alias("x")).collect()
+        .select("doc_id", "quality", encoded("text").alias("x"))
+        .withColumn("before", F.coalesce(F.sum(F.length("x")).over(before), F.lit(0)))
+        .where(F.col("before") < ENOUGH_PASSAGES * FEATURES * 2).select("doc_id", "quality", "x").collect()
     )
     rows.sort(key=lambda r: (r["doc_id"], r["x"]))
     bags = [np.frombuffer(r["x"], np.float16).reshape(-1, FEATURES).astype(np.float32) for r in rows]

@@ -250,6 +250,14 @@ def test_quality_is_learned_for_held_out_documents(spark, docs, empty):
     assert quality_model.quality_scores(empty, none).count() == 0
 
 
+def test_quality_is_learned_from_every_passage(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality_model, "fit", lambda bags, labels, share: seen.extend(map(len, bags)))
+    table = spark.createDataFrame([(i, "word " * 20_000, i % 2) for i in range(12)], "doc_id long, text string, quality int")
+    quality_model.train(table, table)
+    assert seen and set(seen) == {100}
+
+
 def test_rule_counts_match_plain_ones(docs, empty, texts):
     got = by_id(quality_rules.judge(docs))
     for i, t in enumerate(texts):
