@@ -32,14 +32,13 @@ class Limits:
 def quarantine(checked: DataFrame, quarantine_path: str, mode: str = "append") -> None:
     """Write the rejected rows, with their reason, to the quarantine folder.
 
-    In ``append`` mode, rows of a file that the folder already holds rows of are left out,
-    so publishing the same files again changes nothing.
+    In ``append`` mode, rows that the folder already holds are left out, each as often as it
+    is held, so publishing the same files again changes nothing.
     """
     rejected = ops.rejected_rows(checked)
     spark = rejected.sparkSession
     if mode == "append" and "file_path" in rejected.columns and path_exists(spark, f"{quarantine_path}/_SUCCESS"):
-        held = spark.read.parquet(quarantine_path).select("file_path").distinct()
-        rejected = materialize(rejected.join(held, "file_path", "left_anti").select(rejected.columns))
+        rejected = materialize(rejected.exceptAll(spark.read.parquet(quarantine_path).select(rejected.columns)))
     rejected.write.mode(mode).parquet(quarantine_path)
 
 

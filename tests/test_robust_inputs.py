@@ -110,6 +110,15 @@ def test_harvest_run_writes_feed_dead_links_and_count(spark, data_root, tmp_dir)
         assert bag(harvest.harvest_mentions(spark, folder).collect()) == bag(crawling.harvest_mentions(spark, folder).collect())
 
 
+def test_new_rejected_rows_of_a_known_file_are_quarantined(spark):
+    path = scratch_path(spark, "quarantine")
+    schema = "job_category string, skill string, amount long, file_path string, reason string"
+    old, new = ("backend", None, 1, "a.csv", "no skill"), ("backend", "x" * 99, 2, "a.csv", "long skill")
+    for rows in ([old], [old, old, new], [old, new]):
+        publishing.quarantine(spark.createDataFrame(rows, schema), path)
+    assert bag(spark.read.parquet(path).collect()) == bag([old, old, new])
+
+
 def test_repeated_publish_keeps_the_quarantine(spark):
     from termtally.operators import serving as ops
 
