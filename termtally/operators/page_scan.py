@@ -240,10 +240,11 @@ def spread_for_parsing(pages: DataFrame) -> DataFrame:
 
     A large crawl is read in many splits and is parsed where it is read.  Only when the
     scan yields fewer splits than the session has cores (a small crawl stored in a few
-    files) are the rows dealt round-robin over that many tasks first.
+    files) are the rows dealt round-robin over that many tasks first.  Streams are
+    parsed where they are read.
     """
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
+    if not pages.isStreaming and pages.rdd.getNumPartitions() < cores:
         return pages.repartition(cores)
     return pages
 

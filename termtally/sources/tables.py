@@ -36,3 +36,15 @@ def count_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def serving_skills(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "serving_skills")
+
+
+def partner_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "partner_mentions")
+
+
+def page_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "page_checks")
+
+
+def restyled_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "restyled_pages")

@@ -5,7 +5,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["job_categories", "skill_terms", "job_boards", "crawl_pages", "skill_mentions", "count_files", "serving_skills"]
+TABLES = ["job_categories", "skill_terms", "job_boards", "crawl_pages", "skill_mentions", "count_files", "serving_skills",
+          "partner_mentions", "page_checks", "restyled_pages"]
 
 
 @pytest.fixture(scope="session")
