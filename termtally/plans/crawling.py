@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from termtally.functions.urls import category_from_url, strip_fragment
 from termtally.operators import crawl, page_scan
+from termtally.operators.asof import with_last_event
 from termtally.sources import tables
 from termtally.workspace import bounded_broadcast, materialize
 
@@ -44,6 +45,17 @@ SELECT b.board_id, count(p.page_id)::BIGINT AS n_fetches, count(DISTINCT p.url):
 FROM job_boards b LEFT JOIN p ON p.board_id = b.board_id GROUP BY b.board_id
 """
 
+MENTION_PAGE_VERSION_SQL = """
+WITH f AS (SELECT url, page_id, fetched_at FROM crawl_pages WHERE http_status = 200 AND html IS NOT NULL),
+m AS (SELECT *, row_number() OVER () AS n FROM skill_mentions),
+v AS (
+  SELECT n, max((fetched_at, page_id)) AS v FROM m JOIN f ON url = posting_url AND fetched_at <= scraped_at GROUP BY n
+),
+last AS (SELECT url, max(fetched_at) AS last_at FROM f GROUP BY url)
+SELECT skill, posting_url, scraped_at, job_category, v[2] AS page_id, v[1] AS fetched_at, last_at > v[1] AS outdated
+FROM m LEFT JOIN v USING (n) LEFT JOIN last ON url = posting_url
+"""
+
 
 @dataclass
 class CrawlState:
@@ -233,3 +245,22 @@ def harvest_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refetch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requirement tags added or removed between a posting's first and latest successful fetch."""
     return crawl.refetch_tag_changes(tables.crawl_pages(spark, tables_dir))
+
+
+def page_versions(mentions: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add page_id, fetched_at and outdated to ``mentions``: the fetch each was scraped from.
+
+    That is the last fetch of exactly its URL with status 200 and a body, not after the
+    mention; it is outdated once a later such fetch exists.
+    """
+    usable = pages.where((F.col("http_status") == 200) & F.col("html").isNotNull()).select("url", "page_id", "fetched_at")
+    latest = materialize(usable.groupBy("url").agg(F.max("fetched_at").alias("last_at")))
+    fetches = usable.join(latest, "url").withColumn("outdated", F.col("last_at") > F.col("fetched_at"))
+    traced = with_last_event(mentions, fetches, ("posting_url", "url"), ("scraped_at", "fetched_at"), "page_id", "version")
+    return traced.select(*mentions.columns, "version.page_id", "version.fetched_at", "version.outdated")
+
+
+def mention_page_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every mention with the version of the page it was scraped from."""
+    mentions = tables.skill_mentions(spark, tables_dir).select("skill", "posting_url", "scraped_at", "job_category")
+    return page_versions(mentions, tables.crawl_pages(spark, tables_dir))
