@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from termtally.operators import counting, spelling, tokens
+from termtally.operators import counting, similar_sets, spelling, tokens
 from termtally.sources import tables
 from termtally.workspace import materialize, scratch_path
 
@@ -30,6 +31,29 @@ WHERE coalesce(meant, tok) IN (SELECT term FROM terms)
 GROUP BY ALL
 """
 
+PARTNER_TERMS_SQL = r"""
+SELECT * FROM (
+  SELECT upper(replace(t.tok, 'ß', 'ss')) AS skill, m.job_category, m.posting_url, m.scraped_at
+  FROM partner_mentions m, unnest(regexp_extract_all(m.skill, '[\p{L}\p{N}_'']+')) AS t(tok)
+) WHERE skill IN (SELECT upper(replace(term, 'ß', 'ss')) FROM skill_terms) AND NOT regexp_matches(skill, '^\p{Nd}+$')
+"""
+
+REPOSTED_JOBS_SQL = f"""
+WITH RECURSIVE p AS (
+  SELECT posting_url, list_sort(list(DISTINCT skill)) AS terms, lower(regexp_extract(posting_url, '^[^:/?#]+://([^/?#:]*)', 1)) AS board
+  FROM ({PARTNER_TERMS_SQL}) t GROUP BY posting_url HAVING count(DISTINCT skill) >= 5
+),
+match AS (
+  SELECT a.posting_url AS a, b.posting_url AS b FROM p a JOIN p b ON a.board <> b.board
+    AND 5 * len(list_intersect(a.terms, b.terms)) >= 4 * len(list_distinct(a.terms || b.terms))
+),
+reach AS (SELECT a, b FROM match UNION SELECT r.a, m.b FROM reach r JOIN match m ON r.b = m.a),
+job AS (SELECT a AS posting_url, least(a, min(b)) AS job_id FROM reach GROUP BY a)
+SELECT posting_url, job_id, count(*) OVER (PARTITION BY job_id)::BIGINT AS n_postings,
+  (SELECT count(DISTINCT q.board) FROM p q JOIN job k USING (posting_url) WHERE k.job_id = job.job_id)::BIGINT AS n_boards
+FROM job
+"""
+
 
 def correct_skill_counts_job(mentions: DataFrame, terms: DataFrame, misspelt_path: str) -> DataFrame:
     """Count skills with misspelt words under the skill they mean.
@@ -48,3 +72,16 @@ def corrected_skill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correct_skill_counts_job(
         tables.partner_mentions(spark, tables_dir), tables.skill_terms(spark, tables_dir), scratch_path(spark, "misspelt-words")
     )
+
+
+def partner_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(job_category, posting_url, scraped_at, skill): each kept term occurrence of the partner feed."""
+    return tokens.matched_mentions(
+        tables.partner_mentions(spark, tables_dir), tables.skill_terms(spark, tables_dir), keep=("job_category", "posting_url", "scraped_at")
+    )
+
+
+def reposted_jobs(spark: SparkSession, tables_dir: str, min_terms: int = 5, min_share: float = 0.8) -> DataFrame:
+    """Postings of jobs that are posted on several boards, by the terms they ask for."""
+    host = F.lower(F.regexp_extract("key", r"^[^:/?#]+://([^/?#:]*)", 1))
+    return similar_sets.reposted(partner_terms(spark, tables_dir), "posting_url", host, "skill", min_terms, min_share)
