@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtally.operators import counting, similar_sets, spelling, tokens
+from termtally.operators import bundles, counting, similar_sets, spelling, tokens
 from termtally.sources import tables
 from termtally.workspace import materialize, scratch_path
 
@@ -85,3 +85,9 @@ def reposted_jobs(spark: SparkSession, tables_dir: str, min_terms: int = 5, min_
     """Postings of jobs that are posted on several boards, by the terms they ask for."""
     host = F.lower(F.regexp_extract("key", r"^[^:/?#]+://([^/?#:]*)", 1))
     return similar_sets.reposted(partner_terms(spark, tables_dir), "posting_url", host, "skill", min_terms, min_share)
+
+
+def skill_bundles(spark: SparkSession, tables_dir: str, min_share: float = 0.02, min_postings: int = 2) -> DataFrame:
+    """The sets of skills that many postings of a category ask for together."""
+    found = bundles.item_bundles(partner_terms(spark, tables_dir), "job_category", "posting_url", "skill", min_share, min_postings)
+    return found.select("job_category", F.col("items").alias("skills"), F.col("n").alias("n_postings"), F.col("share").alias("posting_share"))
