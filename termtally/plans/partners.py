@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtally.operators import bundles, counting, similar_sets, spelling, tokens
+from termtally.operators import breaks, bundles, counting, families, similar_sets, spelling, tokens
 from termtally.sources import tables
 from termtally.workspace import materialize, scratch_path
 
@@ -91,3 +91,15 @@ def skill_bundles(spark: SparkSession, tables_dir: str, min_share: float = 0.02,
     """The sets of skills that many postings of a category ask for together."""
     found = bundles.item_bundles(partner_terms(spark, tables_dir), "job_category", "posting_url", "skill", min_share, min_postings)
     return found.select("job_category", F.col("items").alias("skills"), F.col("n").alias("n_postings"), F.col("share").alias("posting_share"))
+
+
+def demand_breaks(spark: SparkSession, tables_dir: str, min_weeks: int = 4, break_cost: float = 10.0) -> DataFrame:
+    """The weeks in which demand for a skill jumps or drops to a new lasting level."""
+    weekly = materialize(counting.count_terms_weekly(partner_terms(spark, tables_dir)))
+    return breaks.level_breaks(weekly, min_weeks, break_cost)
+
+
+def skill_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Families of skills that postings ask for together, whatever their names look like."""
+    terms = materialize(partner_terms(spark, tables_dir).select("posting_url", "skill").distinct())
+    return families.item_families(terms, "posting_url", "skill").withColumnRenamed("n_items", "n_skills")
