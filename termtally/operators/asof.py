@@ -43,3 +43,21 @@ def with_last_event(
     return found.join(F.broadcast(carried), "part").select(
         "row.*", F.when((last["k"] == F.col("k")) & F.col("t").isNotNull(), last["event"]).alias(name)
     )
+
+
+def with_previous(rows: DataFrame, key: str, order: list[str], columns: list[str], name: str = "previous") -> DataFrame:
+    """Add ``name``, a struct of ``columns`` of the row before in ``order`` with the same key.
+
+    It is null for the first row of a key.  Rows are spread like those of ``with_last_event``.
+    """
+    seen = F.struct(F.col(f"row.{key}").alias("k"), F.struct(*[f"row.{c}" for c in columns]).alias("values"))
+    placed = materialize(
+        rows.orderBy(key, *order).select(
+            F.struct("*").alias("row"), F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")
+        )
+    )
+    ends = placed.groupBy("part").agg(F.max_by(seen, "place").alias("end"))
+    carried = ends.select("part", F.lag("end").over(Window.orderBy("part")).alias("carried"))
+    before = F.coalesce(F.lag(seen).over(Window.partitionBy("part").orderBy("place")), F.col("carried"))
+    found = placed.join(F.broadcast(carried), "part").withColumn("before", before)
+    return found.select("row.*", F.when(F.col("before.k") == F.col(f"row.{key}"), F.col("before.values")).alias(name))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.functions.urls import category_from_url, strip_fragment
-from termtally.operators import crawl, page_scan
+from termtally.operators import crawl, markup, page_scan
 from termtally.operators.asof import with_last_event
 from termtally.sources import tables
 from termtally.workspace import bounded_broadcast, materialize
@@ -264,3 +264,10 @@ def mention_page_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every mention with the version of the page it was scraped from."""
     mentions = tables.skill_mentions(spark, tables_dir).select("skill", "posting_url", "scraped_at", "job_category")
     return page_versions(mentions, tables.crawl_pages(spark, tables_dir))
+
+
+def restyled_board_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requirement tags of pages whose board has changed its markup."""
+    restyled = tables.restyled_pages(spark, tables_dir)
+    selectors = materialize(markup.learn_selectors(restyled, tables.crawl_pages(spark, tables_dir)))
+    return markup.extract_tags(restyled, selectors)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtally.operators import breaks, bundles, counting, families, similar_sets, spelling, tokens
+from termtally.operators import breaks, bundles, counting, families, page_changes, similar_sets, spelling, tokens
 from termtally.sources import tables
 from termtally.workspace import materialize, scratch_path
 
@@ -54,6 +54,24 @@ SELECT posting_url, job_id, count(*) OVER (PARTITION BY job_id)::BIGINT AS n_pos
 FROM job
 """
 
+TIME_TO_CLOSE_SQL = f"""
+WITH o AS (SELECT url, min(checked_at) AS opened, max(checked_at) AS seen FROM page_checks WHERE http_status = 200 GROUP BY url),
+c AS (SELECT url, min(checked_at) AS closed FROM page_checks JOIN o USING (url) WHERE http_status = 404 AND checked_at > opened GROUP BY url),
+p AS (
+  SELECT DISTINCT skill, url, closed IS NOT NULL AS gone, (epoch_us(coalesce(closed, seen)) - epoch_us(opened)) // 86400000000 AS days
+  FROM o LEFT JOIN c USING (url) JOIN ({PARTNER_TERMS_SQL}) t ON t.posting_url = o.url
+),
+e AS (
+  SELECT skill, days, sum(count(*)) OVER (PARTITION BY skill ORDER BY days DESC) AS r, count(*) FILTER (WHERE gone) AS c
+  FROM p GROUP BY skill, days
+),
+s AS (SELECT *, product(1 - c / r) OVER (PARTITION BY skill ORDER BY days) AS still FROM e)
+SELECT skill, (SELECT count(*) FROM p WHERE p.skill = s.skill)::BIGINT AS n_postings, sum(c)::BIGINT AS n_closed,
+  coalesce(arg_max(still, days) FILTER (WHERE days <= 30), 1) AS open_30,
+  (min(days) FILTER (WHERE still <= 0.5 + 1e-9))::INTEGER AS median_days
+FROM s GROUP BY skill
+"""
+
 
 def correct_skill_counts_job(mentions: DataFrame, terms: DataFrame, misspelt_path: str) -> DataFrame:
     """Count skills with misspelt words under the skill they mean.
@@ -103,3 +121,15 @@ def skill_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Families of skills that postings ask for together, whatever their names look like."""
     terms = materialize(partner_terms(spark, tables_dir).select("posting_url", "skill").distinct())
     return families.item_families(terms, "posting_url", "skill").withColumnRenamed("n_items", "n_skills")
+
+
+def refetch_plan(spark: SparkSession, tables_dir: str, share: float = 0.05) -> DataFrame:
+    """The postings to fetch again first, a twentieth of all, so that most of the fetches find a change."""
+    return page_changes.refetch_plan(tables.page_checks(spark, tables_dir), share)
+
+
+def time_to_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long openings that ask for a skill stay open."""
+    terms = partner_terms(spark, tables_dir).select(F.col("posting_url").alias("url"), "skill").distinct()
+    opened = page_changes.open_times(tables.page_checks(spark, tables_dir))
+    return page_changes.survival(terms.join(opened, "url"), "skill", 30)
