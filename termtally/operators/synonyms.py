@@ -7,11 +7,11 @@ term pairs:
   term may be written with ('-', '.', '/', '_', apostrophes and white space), so
   'NODE.JS', 'NODEJS' and 'NODE-JS' form one group.  '+' and '#' are kept, because
   'C++', 'C#' and 'C' are different skills.
-* ``context``: terms that share the first letters of that written key and have the
-  same most strongly associated co-occurring terms, such as a name and its longer form
-  ('POSTGRES', 'POSTGRESQL') asked for next to the same other skills.  A partner's
-  association is its lift: postings with both terms over postings with the partner,
-  so skills that every posting asks for do not make every context alike.
+* ``context``: terms that have the same most strongly associated co-occurring terms but are
+  not asked for together, such as 'K8S' and 'KUBERNETES': a posting names a skill one way.
+  How they are spelt plays no part.  Terms are associated if they share far more postings
+  than their frequencies alone would give, so neither chance nor skills that every posting
+  asks for make contexts alike.
   Co-occurrence counts come from postings' distinct terms, so a posting contributes at
   most (vocabulary size)^2 / 2 pairs.
 """
@@ -26,12 +26,10 @@ SEPARATORS = r"[\s\-./_'’]+"
 # Accented capitals found in terms and the letters they fold to.
 ACCENTED = "ÀÁÂÃÄÅĄĆÇČÈÉÊËĘÌÍÎÏŁŃÑÒÓÔÕÖØŚŠÙÚÛÜÝŹŻŽ"
 FOLDED = "AAAAAAACCCEEEEEIIIILNNOOOOOOSSUUUUYZZZ"
-# Context groups: leading characters of the written key that members share, how many
-# top associated terms make a term's context, and the fewest shared postings a
-# partner needs to count.
-STEM_LENGTH = 4
+# Context groups: how many top associated terms make a term's context, and how many standard
+# deviations beyond chance an association needs.
 CONTEXT_PARTNERS = 3
-MIN_SHARED_POSTINGS = 2
+MIN_DEVIATION = 4.0
 
 
 def variant_key(term: Column) -> Column:
@@ -45,34 +43,37 @@ def written_keys(vocabulary: DataFrame) -> DataFrame:
     return keyed.where(F.col("group_key") != "")
 
 
-def context_keys(vocabulary: DataFrame, pairs: DataFrame, term_postings: DataFrame) -> DataFrame:
-    """(term, group_key): the term's written stem and its most associated co-occurring terms.
+def context_keys(vocabulary: DataFrame, pairs: DataFrame, term_postings: DataFrame, all_postings: int) -> DataFrame:
+    """(term, group_key): the term's most associated co-occurring terms.
 
     ``pairs`` (skill_a, skill_b, n_postings) and ``term_postings`` (skill, n_postings)
-    may be split by category; counts are summed.  Partners need at least
-    ``MIN_SHARED_POSTINGS`` shared postings and are ranked by lift, then by name, so
-    the key is deterministic; only terms with ``CONTEXT_PARTNERS`` partners get a key.
+    may be split by category; counts are summed.  Partners are ranked by how far their shared
+    postings exceed those to expect among ``all_postings``, then by name; only terms with
+    ``CONTEXT_PARTNERS`` partners get a key.  A term that shares postings with more than half
+    of the others of its key is left out.
     """
-    totals = pairs.groupBy("skill_a", "skill_b").agg(F.sum("n_postings").alias("n")).where(
-        F.col("n") >= MIN_SHARED_POSTINGS
-    )
+    totals = pairs.groupBy("skill_a", "skill_b").agg(F.sum("n_postings").alias("n"))
     both = totals.select(F.col("skill_a").alias("term"), F.col("skill_b").alias("partner"), "n").unionByName(
         totals.select(F.col("skill_b").alias("term"), F.col("skill_a").alias("partner"), "n")
     )
-    alone = term_postings.groupBy("skill").agg(F.sum("n_postings").alias("n_partner"))
-    scored = both.join(alone, both["partner"] == alone["skill"]).select(
-        "term", "partner", (F.col("n") / F.col("n_partner")).alias("lift")
+    alone = term_postings.groupBy("skill").agg(F.sum("n_postings").alias("n_alone"))
+    side = lambda name: alone.select(F.col("skill").alias(name), F.col("n_alone").alias(f"n_{name}"))
+    expected = F.col("n_term") * F.col("n_partner") / F.lit(float(max(all_postings, 1)))
+    scored = both.join(side("term"), "term").join(side("partner"), "partner").select(
+        "term", "partner", ((F.col("n") - expected) / F.sqrt(expected + 1)).alias("deviation")
     )
-    rank = F.row_number().over(Window.partitionBy("term").orderBy(F.col("lift").desc(), F.col("partner")))
-    top = scored.withColumn("r", rank).where(F.col("r") <= CONTEXT_PARTNERS)
+    rank = F.row_number().over(Window.partitionBy("term").orderBy(F.col("deviation").desc(), F.col("partner")))
+    top = scored.where(F.col("deviation") >= MIN_DEVIATION).withColumn("r", rank).where(F.col("r") <= CONTEXT_PARTNERS)
     context = top.groupBy("term").agg(F.array_sort(F.collect_list("partner")).alias("partners")).where(
         F.size("partners") == CONTEXT_PARTNERS
     )
-    written = written_keys(vocabulary).where(F.length("group_key") >= STEM_LENGTH)
-    return written.join(context, "term").select(
-        "term",
-        F.concat(F.substring("group_key", 1, STEM_LENGTH), F.lit("|"), F.array_join("partners", ",")).alias("group_key"),
-    )
+    keyed = context.join(vocabulary.select("term").distinct(), "term").select("term", F.array_join("partners", ",").alias("group_key"))
+    partner_key = keyed.select(F.col("term").alias("partner"), "group_key")
+    together = both.join(keyed, "term").join(partner_key, ["partner", "group_key"]).groupBy("term").agg(F.count(F.lit(1)).alias("met"))
+    others = F.count(F.lit(1)).over(Window.partitionBy("group_key")) - 1
+    return keyed.withColumn("others", others).join(together, "term", "left").where(
+        F.coalesce("met", F.lit(0)) * 2 <= F.col("others")
+    ).select("term", "group_key")
 
 
 def _groups(keyed: DataFrame, totals: DataFrame, basis: str) -> DataFrame:
@@ -88,18 +89,18 @@ def _groups(keyed: DataFrame, totals: DataFrame, basis: str) -> DataFrame:
 
 
 def variant_groups(
-    vocabulary: DataFrame, counts: DataFrame, pairs: DataFrame | None = None, term_postings: DataFrame | None = None
+    vocabulary: DataFrame, counts: DataFrame, pairs: DataFrame | None = None, term_postings: DataFrame | None = None, all_postings: int = 0
 ) -> DataFrame:
     """(basis, term, group_key, members, n_members, amount, group_amount) for grouped terms.
 
     ``amount`` is a term's counted occurrences over all categories (0 when unseen) and
     ``group_amount`` the group's total, so that a group's spellings can be merged.  With
-    ``pairs`` (postings asking for two terms) and ``term_postings`` (postings asking for
-    each term), context groups are added to written ones; a term may belong to one
+    ``pairs`` (postings asking for two terms), ``term_postings`` (postings asking for
+    each term) and ``all_postings`` (their number), context groups are added to written ones; a term may belong to one
     group of each basis.
     """
     totals = counts.groupBy("skill").agg(F.sum("amount").alias("amount"))
     found = _groups(written_keys(vocabulary), totals, "written")
     if pairs is not None and term_postings is not None:
-        found = found.unionByName(_groups(context_keys(vocabulary, pairs, term_postings), totals, "context"))
+        found = found.unionByName(_groups(context_keys(vocabulary, pairs, term_postings, all_postings), totals, "context"))
     return found

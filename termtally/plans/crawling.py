@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from termtally.functions.urls import category_from_url, strip_fragment
 from termtally.operators import crawl, markup, page_scan
 from termtally.operators.asof import with_last_event
+from termtally.operators.joins import join_in_place
 from termtally.sources import tables
-from termtally.workspace import bounded_broadcast, materialize
+from termtally.workspace import materialize
 
 SEED_URLS_SQL = """
 SELECT b.board_id, c.job_category, b.base_url || c.job_category || '?page=1' AS url
@@ -147,16 +148,15 @@ def url_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_page_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest fetch of every URL with all its columns, and how often it was fetched.
 
-    The latest fetch is chosen by a narrow aggregate; only then are the chosen rows'
-    bodies fetched by a join on page_id.  When the chosen ids fit under the broadcast
-    bound (checked by counting), they are broadcast and no body is shuffled at all.
+    The latest fetches are chosen by a narrow aggregate; page bodies are read where they are
+    stored and never cross a shuffle.
     """
     pages = tables.crawl_pages(spark, tables_dir)
     narrow = pages.select(
         "page_id", "url", "board_id", "fetched_at", "http_status", F.lit(True).alias("has_body")
     )
-    latest = bounded_broadcast(materialize(crawl.latest_fetches(narrow).select("page_id", "n_fetches")))
-    return pages.join(latest, "page_id").select(
+    latest = materialize(crawl.latest_fetches(narrow).select("page_id", "n_fetches"))
+    return join_in_place(pages, latest, "page_id").select(
         "page_id", "url", "board_id", "fetched_at", "http_status", "content_type", "html", "n_fetches"
     )
 
@@ -204,9 +204,8 @@ def posting_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each owned posting with its latest fetched page and the owner category."""
     state = crawl_state(spark, tables_dir)
     chosen = crawl.owned_latest(state.owner, state.latest_exact).select("posting_url", "job_category", "page_id")
-    # Bodies are read where they are stored; only the narrow chosen side may move.
-    chosen = bounded_broadcast(materialize(chosen))
-    return chosen.join(state.pages.select("page_id", "fetched_at", "http_status", "html"), "page_id").select(
+    pages = state.pages.select("page_id", "fetched_at", "http_status", "html")
+    return join_in_place(pages, materialize(chosen), "page_id").select(
         "posting_url", "job_category", "page_id", "fetched_at", "http_status", "html"
     )
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termtally.operators import classify, counting, sketches, synonyms, tokens
-from termtally.plans import analysis
 from termtally.sources import tables
+from termtally.workspace import materialize
 
 
 def _matched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,10 +45,10 @@ def category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def skill_synonym_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Vocabulary terms that name one skill: written variants, and terms with a shared
-    stem that are asked for next to the same other skills."""
+    """Vocabulary terms that name one skill: written variants, and terms asked for next to the same others."""
     vocabulary = tokens.vocabulary_terms(tables.skill_terms(spark, tables_dir))
-    postings = analysis.skill_posting_frequency(spark, tables_dir).select("skill", "n_postings")
-    return synonyms.variant_groups(
-        vocabulary, analysis.term_counts(spark, tables_dir), analysis.skill_pairs(spark, tables_dir), postings
-    )
+    counts = materialize(_matched(spark, tables_dir).groupBy("job_category", "posting_url", "skill").count())
+    amounts = counts.groupBy("job_category", "skill").sum("count").withColumnRenamed("sum(count)", "amount")
+    postings = counts.groupBy("skill").count().withColumnRenamed("count", "n_postings")
+    all_postings = counts.select("job_category", "posting_url").distinct().count()
+    return synonyms.variant_groups(vocabulary, amounts, counting.skill_pairs(counts), postings, all_postings)

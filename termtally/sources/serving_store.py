@@ -1,4 +1,8 @@
-"""The serving table that charts read, stored as a Parquet folder."""
+"""The serving table that charts read, stored as a Parquet folder.
+
+Replacing its contents writes a new folder below ``_replaced``, which readers use once it is
+complete.  Until then, and if the write fails, they see the table as it was.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally import schemas
+from termtally.workspace import numbered_folders, path_exists
+
+
+def _current(spark: SparkSession, path: str) -> str:
+    """The folder with the table's present contents."""
+    replaced = f"{path.rstrip('/')}/_replaced"
+    for number in numbered_folders(spark, replaced, "version"):
+        if path_exists(spark, f"{replaced}/version={number}/_SUCCESS"):
+            return f"{replaced}/version={number}"
+    return path
 
 
 def read_serving(spark: SparkSession, path: str) -> DataFrame:
     """Scan the serving table (id, job_category, skill, amount)."""
-    return spark.read.schema(schemas.SERVING).parquet(path)
+    return spark.read.schema(schemas.SERVING).parquet(_current(spark, path))
 
 
 def conform(rows: DataFrame) -> DataFrame:
@@ -30,12 +44,14 @@ def create_serving(rows: DataFrame, path: str) -> None:
 
 def append_serving(rows: DataFrame, path: str) -> None:
     """Append new rows to the serving table."""
-    conform(rows).write.mode("append").parquet(path)
+    conform(rows).write.mode("append").parquet(_current(rows.sparkSession, path))
 
 
 def overwrite_serving(rows: DataFrame, path: str) -> None:
-    """Replace the serving table's contents with ``rows`` in one write."""
-    conform(rows).write.mode("overwrite").parquet(path)
+    """Replace the serving table's contents with ``rows`` in one step; earlier versions stay stored."""
+    replaced = f"{path.rstrip('/')}/_replaced"
+    number = max(numbered_folders(rows.sparkSession, replaced, "version"), default=0) + 1
+    conform(rows).write.mode("errorifexists").parquet(f"{replaced}/version={number}")
 
 
 def max_id(serving: DataFrame) -> int:

@@ -42,13 +42,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at))
 
 
-def last_batch(spark: SparkSession, path: str, before: int | None = None) -> str | None:
-    """The complete folder ``<path>/batch=<number>`` with the highest number below ``before``."""
+def numbered_folders(spark: SparkSession, path: str, name: str = "batch") -> list[int]:
+    """The numbers of the folders ``<path>/<name>=<number>``, highest first, complete or not."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
-    numbers = sorted((int(n[6:]) for n in names if n.startswith("batch=")), reverse=True)
-    for number in numbers:
+    return sorted((int(n.partition("=")[2]) for n in names if n.startswith(f"{name}=")), reverse=True)
+
+
+def last_batch(spark: SparkSession, path: str, before: int | None = None) -> str | None:
+    """The complete folder ``<path>/batch=<number>`` with the highest number below ``before``."""
+    for number in numbered_folders(spark, path):
         if (before is None or number < before) and path_exists(spark, f"{path}/batch={number}/_SUCCESS"):
             return f"{path}/batch={number}"
     return None

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import bag
 from termtally.functions.urls import category_from_url
 from termtally.operators import crawl, page_scan
+from termtally.operators.joins import join_in_place
 from termtally.plans import crawling, harvest
 from termtally.sources import csv_files
 
@@ -358,3 +359,14 @@ def test_fewest_steps_matches_breadth_first_search(spark, log_step):
                 depth[v] = depth[u] + 1
                 queue.append(v)
     assert got == depth
+
+
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+def test_wide_rows_stay_in_place_whatever_the_number_of_keys(spark, how):
+    wide = spark.range(1000).selectExpr("id * 3 as page_id", "repeat('x', 5) as html")
+    chosen = spark.range(500).selectExpr("id * 2 as page_id", "id as n").repartition(3)
+    got = join_in_place(wide, chosen, "page_id", how, max_rows=60)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") > 5
+    assert not any("html" in line for line in plan.split("\n") if "Exchange" in line)
+    assert bag(got.collect()) == bag(wide.join(chosen, "page_id", how).collect())

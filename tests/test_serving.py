@@ -2,7 +2,10 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from conftest import bag
+from termtally import schemas
 from termtally.operators import serving as ops
 from termtally.plans import publishing, serving
 from termtally.sources import serving_store
@@ -86,3 +89,18 @@ def test_rejected_rows_are_those_with_a_reason(spark, sf001, duck, tmp_dir):
     con = duck.cursor()
     con.execute(f"CREATE TEMP VIEW count_files AS SELECT * FROM '{tmp_dir}/count_files.parquet/*.parquet'")
     assert len(got) >= 6 and bag(got) == bag(con.execute(serving.REJECTED_COUNT_ROWS_SQL).fetchall())
+
+
+def test_failed_replacement_leaves_the_old_table(spark, tmp_dir):
+    path = f"{tmp_dir}/serving"
+    rows = spark.createDataFrame([(1, "backend", "GO", 5), (2, "data", "SQL", 7)], schemas.SERVING)
+    serving_store.create_serving(rows, path)
+    broken = rows.repartition(2).withColumn("skill", F.when(F.col("id") == 2, F.raise_error(F.lit("stop"))).otherwise(F.col("skill")))
+    with pytest.raises(Exception, match="stop"):
+        serving_store.overwrite_serving(broken, path)
+    assert bag(serving_store.read_serving(spark, path).collect()) == bag(rows.collect())
+    serving_store.overwrite_serving(serving_store.read_serving(spark, path).where("id = 1"), path)
+    serving_store.append_serving(rows.where("id = 2"), path)
+    assert bag(serving_store.read_serving(spark, path).collect()) == bag(rows.collect())
+    serving_store.overwrite_serving(rows.where("id = 2"), path)
+    assert [r.id for r in serving_store.read_serving(spark, path).collect()] == [2]

@@ -179,20 +179,23 @@ def test_synonym_groups_by_writing_and_context(spark):
     # A made-up vocabulary, counts and co-occurrence counts.
     vocabulary = spark.createDataFrame(
         [(t,) for t in ["NODE.JS", "NODEJS", "C++", "C#", "C", "POSTGRES", "POSTGRESQL", "POSTMAN", "SQL", "DOCKER",
-                        "LINUX", "JIRA", "GIT", "KAFKA"]], "term string")
+                        "LINUX", "JIRA", "GIT", "KAFKA", "K8S", "KUBERNETES", "HELM"]], "term string")
     counts = spark.createDataFrame([("backend", "NODEJS", 5), ("data", "NODEJS", 2), ("backend", "POSTGRES", 3)],
                                    "job_category string, skill string, amount long")
     pairs = spark.createDataFrame(
         [("backend", "DOCKER", "POSTGRES", 4), ("backend", "POSTGRES", "SQL", 6), ("backend", "LINUX", "POSTGRES", 2),
          ("backend", "JIRA", "POSTGRES", 1), ("data", "DOCKER", "POSTGRESQL", 3), ("data", "POSTGRESQL", "SQL", 9),
          ("backend", "LINUX", "POSTGRESQL", 1), ("data", "LINUX", "POSTGRESQL", 1), ("backend", "GIT", "POSTMAN", 5),
-         ("backend", "JIRA", "POSTMAN", 5), ("backend", "POSTMAN", "SQL", 1)],
+         ("backend", "JIRA", "POSTMAN", 5), ("backend", "POSTMAN", "SQL", 1),
+         *[("ops", *sorted((a, b)), 3) for a in ("K8S", "KUBERNETES", "HELM") for b in ("DOCKER", "GIT", "LINUX")],
+         ("ops", "HELM", "K8S", 2), ("ops", "HELM", "KUBERNETES", 2)],
         "job_category string, skill_a string, skill_b string, n_postings long")
     postings = spark.createDataFrame(
         [("POSTGRES", 8), ("POSTGRESQL", 10), ("POSTMAN", 6), ("SQL", 40), ("DOCKER", 9), ("LINUX", 5), ("JIRA", 7),
-         ("GIT", 9)], "skill string, n_postings long")
-    rows = synonyms.variant_groups(vocabulary, counts, pairs, postings).collect()
+         ("GIT", 9), ("K8S", 30), ("KUBERNETES", 30), ("HELM", 30)], "skill string, n_postings long")
+    rows = synonyms.variant_groups(vocabulary, counts, pairs.withColumn("n_postings", F.col("n_postings") * 10), postings, 500).collect()
     groups = {(r.basis, tuple(r.members)) for r in rows}
-    assert groups == {("written", ("NODE.JS", "NODEJS")), ("context", ("POSTGRES", "POSTGRESQL"))}
+    assert groups == {("written", ("NODE.JS", "NODEJS")), ("context", ("POSTGRES", "POSTGRESQL")),
+                      ("context", ("K8S", "KUBERNETES"))}
     node = {r.term: (r.amount, r.group_amount) for r in rows if r.basis == "written"}
     assert node == {"NODE.JS": (0, 7), "NODEJS": (7, 7)}
