@@ -2,15 +2,16 @@
 
 A page is cut into blocks at block-level tags.  The first pass decides by itself where it
 can: blocks of menus, forms, adverts and the like, and blocks that are mostly links, are
-left out; long blocks with many function words are text.  The second pass gives each
-undecided, mostly short block the label of the nearest decided one in the same article or
-other section.
+left out; long blocks with many function words are text.  On pages in a language whose
+function words aren't known, length and links decide.  The second pass gives each undecided,
+mostly short block the label of the nearest decided one in the same article or other section.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ STOP_WORD_SHARE = 0.12
 
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset(
-    "script style title noscript template textarea select button option iframe svg object canvas audio video math".split()
+    "script style title noscript template textarea select datalist button iframe svg object canvas audio video".split()
 )
 #: Elements that hold other blocks.
 CONTAINERS = frozenset(
@@ -32,7 +33,7 @@ CONTAINERS = frozenset(
 )
 #: Elements that start and end a block without holding others.
 BLOCKS = frozenset(
-    "p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre hr address figcaption caption legend summary details thead tbody tfoot head".split()
+    "p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre hr address figcaption caption legend summary details thead tbody tfoot head option".split()
 )
 BOILERPLATE = frozenset("nav footer aside form menu dialog".split())
 #: Elements that hold the text or name a part of it, whatever their class says.
@@ -66,18 +67,23 @@ class Block:
     linked: int = 0
     text: str = ""
 
-    def label(self) -> bool | None:
+    def stop_words(self) -> tuple[int, int]:
+        """The number of function words and of all words, if the block is long and may be text."""
+        if self.outside or len(self.text) < SHORT or self.linked > LINK_SHARE * len(self.text):
+            return 0, 0
+        words = self.text.lower().split()
+        return sum(w in _STOP for w in words), len(words)
+
+    def label(self, known_language: bool) -> bool | None:
         """True: text, False: not, None: not to be told by itself."""
-        if self.outside:
-            return False
-        n = len(self.text)
-        if self.linked > LINK_SHARE * n:
+        if self.outside or self.linked > LINK_SHARE * len(self.text):
             return False
-        words = self.text.lower().split()
-        known = sum(w in _STOP for w in words) >= STOP_WORD_SHARE * len(words)
-        if n >= SHORT and known:
+        if len(self.text) < SHORT:
+            return None
+        stop, words = self.stop_words()
+        if not known_language or stop >= STOP_WORD_SHARE * words:
             return True
-        return None if n < SHORT or self.in_article else False
+        return None if self.in_article else False
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -85,7 +91,10 @@ def blocks_of(page: str) -> list[Block]:
     found: list[Block] = []
     block = Block()
     open_: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, section, in an article, outside
-    sections = links = at = 0
+    count = Counter([""])  # open containers by tag
+    endless: set[str] = set()  # hidden elements without an end tag further on
+    sections = at = 0
+    links = 0  # containers that were open where the present link began; 0: no link
 
     def add(text: str) -> None:
         if text:
@@ -108,22 +117,28 @@ def blocks_of(page: str) -> list[Block]:
             continue
         tag, closing = m[2].lower(), bool(m[1])
         if tag == "a":
-            links = 0 if closing else 1
+            links = 0 if closing else len(open_)
         elif tag == "br":
             block.parts.append(" ")
         elif tag in HIDDEN:
-            if not closing and not m[3].endswith("/"):
+            if not closing and not m[3].endswith("/") and tag not in endless:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
-                at = end.end() if end else at
+                if end:
+                    at = end.end()
+                else:
+                    endless.add(tag)
         elif tag in CONTAINERS or tag in BLOCKS:
-            links = 0
             names = "" if closing or tag in UNMARKED or "=" not in m[3] else " ".join(filter(None, sum(_NAMES.findall(m[3]), ())))
-            marked = bool(names and MARKS.search(names))
+            marked = tag == "option" and not closing or bool(names and MARKS.search(names))
             if tag in CONTAINERS:
                 if closing:
-                    if any(o[0] == tag for o in open_):
-                        while open_.pop()[0] != tag:
-                            pass
+                    while count[tag]:
+                        last = open_.pop()[0]
+                        count[last] -= 1
+                        if last == tag:
+                            break
+                    if links > len(open_):  # the link was not ended
+                        links = 0
                 else:
                     _, section, article, out = open_[-1]
                     if tag in ("article", "main") or (tag in BOILERPLATE or marked):
@@ -132,6 +147,7 @@ def blocks_of(page: str) -> list[Block]:
                     article = article or tag in ("article", "main")
                     out = out or marked or tag in BOILERPLATE or tag == "header" and not article
                     open_.append((tag, section, article, out))
+                    count[tag] += 1
                 marked = False
             block = ended(marked)
     add(page[at:])
@@ -142,7 +158,8 @@ def blocks_of(page: str) -> list[Block]:
 def main_text(page: str) -> str:
     """The text blocks of a page, joined by an empty line."""
     blocks = blocks_of(page)
-    labels = [b.label() for b in blocks]
+    stop, words = map(sum, zip((0, 0), *(b.stop_words() for b in blocks)))
+    labels = [b.label(stop >= STOP_WORD_SHARE / 2 * words) for b in blocks]
     # Nearest decided neighbour before and after, as (distance, label), within a section.
     before: list[tuple[int, bool] | None] = []
     seen: dict[int, tuple[int, bool]] = {}

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -294,6 +295,30 @@ def test_names_of_containers_and_headings_do_not_hide_text():
     assert page_text.main_text(page) == f"Related work\n\n{long}\n\nSearch\n\n{long}"
 
 
+def test_page_text_in_any_language_and_broken_markup(spark):
+    """Made-up pages."""
+    chinese = "这是一个关于河流和石头的长篇故事，讲述了人们如何在山谷里生活，并且每天早晨沿着小路走到市场去买面包和水果，然后在黄昏时分回家。" * 2
+    polish = "Rzeka płynie przez dolinę, a ludzie idą rano ścieżką na targ, kupują chleb oraz owoce i wracają wieczorem do domu. " * 2
+    menu = '<div><a href="/a">首页</a> <a href="/b">新闻</a></div>'
+    for text in (chinese, polish.strip()):
+        assert page_text.main_text(f"<body>{menu}<div><h1>标题</h1><p>{text}</p></div>{menu}") == f"标题\n\n{text}"
+    english = "The river runs through the valley and the people walk to the market in the morning to buy bread and fruit."
+    assert page_text.main_text(f"<form><select><option>One<option>Two</select></form><datalist><option>Three</datalist><article><p>{english}</article>") == english
+    assert page_text.main_text(f"<option>Stray<article><p>{english}<p>So <math><mi>x</mi></math>.</article>") == f"{english}\n\nSo x."
+    teaser = '<a href="/more"><h2>Another story about the river and the people</h2><p>Read it now</p></a>'
+    assert page_text.main_text(f"<div>{teaser}</div><div><p>{english}</p><p>{english}</p></div>{teaser}") == f"{english}\n\n{english}"
+    assert page_text.main_text(f'<div><a href="/">Home</div><div><p>{english}</p></div>') == english  # the link never ends
+    started = time.process_time()
+    for tag in ("select", "div", "svg", "a", "section></p"):
+        assert english in page_text.main_text(f"<article><p>{english}</p>" + f"<{tag}>" * 100_000)
+    assert time.process_time() - started < 25
+    schema = "page_id long, url string, html string, text string, key string"
+    pages = spark.createDataFrame([(1, "u", f"<p>{english} " * 20_000, "t", "k"), (1, "u", None, None, None), (1, "u", None, None, None)], schema)
+    rows = page_text.page_texts(pages).collect()
+    assert sorted(r.n_chars for r in rows) == [0, 0, 20_000 * (len(english) + 2) - 2]
+    assert page_text.page_texts(pages.where("page_id > 1")).count() == 0
+
+
 def test_pieces_equal_the_library(docs, empty, texts):
     import sentencepiece
 
