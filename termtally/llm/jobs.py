@@ -7,6 +7,7 @@ Every job takes the Spark session and the folder that holds the tables as Parque
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,8 +27,9 @@ from . import (
     token_files,
 )
 
-#: Key of the pseudonyms; set it to a secret of your own where texts leave the house.
-PSEUDONYM_KEY = os.environ.get("TERMTALLY_PSEUDONYM_KEY", "termtally")
+#: Key of the pseudonyms.  Without one of your own every process draws another, and pseudonyms
+#: of different runs can't be linked.
+PSEUDONYM_KEY = os.environ.get("TERMTALLY_PSEUDONYM_KEY") or secrets.token_hex(32)
 
 
 def tokenizer_file(name: str) -> str:

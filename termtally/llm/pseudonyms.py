@@ -28,16 +28,22 @@ PATTERN = re.compile(
     r"""(?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
     |(?<![\w.])(?:
       (?P<ip>\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d))
-      |(?P<ymd>\d{4}([-/.])\d{1,2}\4\d{1,2}(?!\w))
+      |(?P<ymd>\d{4}([-/.])\d{1,2}\4\d{1,2}(?:(?!\w)|(?=[Tt]\d)))
       |(?P<dmy>\d{1,2}([-/.])\d{1,2}\6\d{4}(?!\w))
       |(?P<card>(?:\d{13,19}|\d{4}([ -])\d{4}\8\d{4}\8\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w))
       |(?P<social>\d{3}-\d{2}-\d{4}(?!\w))
-      |(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w)|\+\d{8,15}(?!\w))
+      |(?P<phone>\+\d++(?:[ .-]?\(\d{1,5}\)|[ .-]\d++){0,5}(?!\w)|(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w))
       |(?P<iban>[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w))
     )
     |(?P<secret>(?i:token|key|secret|password)["']?\s*[:=]\s*["']?(?P<value>[0-9a-f]{16,}|[0-9A-F]{16,}))""",
     re.VERBOSE,
 )
+#: Country calling codes of one and two digits; all others have three.
+SHORT_CODES = frozenset(
+    "1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 "
+    "81 82 84 86 90 91 92 93 94 95 98".split()
+)
+MOST_PHONE_DIGITS = 15
 #: Texts with none of these hold nothing to replace.
 _HINT = re.compile(r"[0-9@]")
 
@@ -125,17 +131,32 @@ class Pseudonyms:
         new = iter(plain[:2] + iban_check(plain[:2], body) + body)
         return "".join(c if c == " " else next(new) for c in text)
 
+    def folded(self, text: str, kind: str) -> str:
+        """Like ``symbols``, but equal for equal texts in any letter case; capitals stay where they are."""
+        new = self.symbols(text.lower(), kind)
+        return "".join(n.upper() if old.isupper() else n for old, n in zip(text, new))
+
     def email(self, text: str) -> str:
         """The name and the first part of the host change; the rest of the host stays."""
         name, host = text.split("@")
         first, dot, rest = host.partition(".")
-        return f"{self.symbols(name, 'name')}@{self.symbols(first, 'host')}{dot}{rest}"
+        return f"{self.folded(name, 'name')}@{self.folded(first, 'host')}{dot}{rest}"
+
+    def phone(self, text: str) -> str | None:
+        """The digits after the country code change, however they are grouped.
 
-    def phone(self, text: str) -> str:
-        """A country code that stands apart stays as it is."""
-        country = re.match(r"\+\d{1,3}[ .(-]+", text)
-        cut = country.end() if country else 0
-        return text[:cut] + self.symbols(text[cut:], "phone")
+        Groups that would make an international number too long belong to what follows it.
+        """
+        rest = ""
+        if text[0] == "+":
+            while sum(map(str.isdigit, text)) > MOST_PHONE_DIGITS and (cut := re.search(r"[ .-]*\(?\d+\)?$", text)) and cut.start():
+                text, rest = text[: cut.start()], text[cut.start() :] + rest
+        digits = re.sub(r"\D", "", text)
+        if text[0] == "+" and not 8 <= len(digits) <= MOST_PHONE_DIGITS:
+            return None
+        code = next((digits[:n] for n in (1, 2) if digits[:n] in SHORT_CODES), digits[:3]) if text[0] == "+" else ""
+        new = iter(code + self.symbols(digits[len(code) :], f"phone{code}"))
+        return re.sub(r"\d", lambda _: next(new), text) + rest
 
     def secret(self, text: str) -> str:
         at = HEX if text.lower() == text else HEX.upper()
@@ -180,9 +201,13 @@ def pseudonymised(docs: DataFrame, key: str, text_column: str = "text", count_co
     (valid check digits), dates from 1900 to 2099, phone numbers written with separators or
     a plus sign, social security numbers and hexadecimal secrets after a word such as token,
     in capitals or not.
+    One value in two notations (a phone number with other gaps, an address in capitals) gets one
+    pseudonym.  Whoever has ``key`` can compute the values back, so it must stay secret.
     Numbers that fail their check stay.  A null text stays null.  ``count_column`` names a
     column to add with the number of values replaced.  Every row stays one row.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     secret = key.encode()
 
     @F.arrow_udf("struct<text: string, n: int>")

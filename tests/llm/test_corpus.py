@@ -205,6 +205,17 @@ def test_pseudonyms_keep_format_and_links(docs, empty):
     for before, value in (("TOKEN = ", "9233A8EC51B07D46"), ("Token: ", "9233a8ec51b07d46"), ("API_KEY=", "0123456789ABCDEF0")):  # made up
         out, n = names.replaced(before + value)
         assert n == 1 and out.startswith(before) and value not in out and len(out) == len(before + value)
+    # Made-up values in two notations each.
+    for kind, one, other in (("phone", "+49 30 12345678", "+49 (30) 1234-5678"), ("phone", "+12125550100", "+1 (212) 555-0100"),
+                             ("phone", "(212) 555-0100", "212 555 0100"), ("email", "Ann.Lee@Mail.example", "ann.lee@mail.example"),
+                             ("date", "2024-03-05T10:00:00Z", "05.03.2024"), ("card", "4111 1111 1111 1111", "4111111111111111")):
+        (a, n), (b, m) = names.replaced(one), names.replaced(f"({other})")
+        plain = lambda t: "".join(sorted(re.sub(r"t.*|\W", "", t.lower()))) if kind == "date" else re.sub(r"\W", "", t.lower())
+        assert n == m == 1 and plain(a) == plain(b) != plain(one) and len(a) == len(one)
+    assert names.replaced("+49 30 12345678 2020 4000")[0].endswith(" 2020 4000")
+    assert names.replaced("+1 2 3") == ("+1 2 3", 0) and names.replaced("+" + "1" * 50_000 + "x")[1] == 0
+    with pytest.raises(ValueError):
+        pseudonyms.pseudonymised(docs, "")
     done = pseudonyms.pseudonymised(docs, "key")
     assert done.columns == docs.columns and done.exceptAll(docs).count() == 0 and pseudonyms.pseudonymised(empty, "key").count() == 0
 
