@@ -1,7 +1,8 @@
 """Remove passages that repeat across documents, by content-defined chunks.
 
 A gear hash rolls over the bytes of a text; where its value falls into a fixed pattern, a
-chunk ends at the next word.  The hash sees only the last 21 bytes, so after an insertion
+chunk ends at the next word, or at the next character where no word begins nearby, as in
+Chinese.  The hash sees only the last 21 bytes, so after an insertion
 the same text is cut at the same places again.  Chunks are compared by 64-bit digests.
 
 The first document (smallest doc_id) that has a chunk keeps it; elsewhere it is a repeat.
@@ -24,13 +25,29 @@ from .batches import map_texts
 #: A chunk ends after a byte where these bits of the hash are zero: after 32 bytes on average.
 ENDS = np.uint32(0b11111 << 16)
 LONGEST = 256
+#: How far away the next word may be; without one a chunk ends at the next character.
+NEARBY = 64
 MIN_BYTES = 80
 _GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, np.uint32)
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\f"))
 
 
+def _moved(places: np.ndarray, words: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """Each place moved on to the next word if one begins nearby, else to the next character."""
+    next_word = np.append(words, 1 << 62)[np.searchsorted(words, places)]
+    far = next_word - places > NEARBY
+    if far.any():
+        at = places[far]
+        for _ in range(3):  # bytes inside a character of UTF-8 start with the bits 10
+            inside = at < len(raw)
+            inside[inside] = raw[at[inside]] & 0xC0 == 0x80
+            at = at + inside
+        next_word[far] = at
+    return next_word[next_word < len(raw)]
+
+
 def chunk_starts(text: bytes) -> np.ndarray:
-    """Where the chunks of a text begin; the first at 0, the others at the start of a word."""
+    """Where the chunks of a text begin: at 0, at starts of words, or of characters far from any."""
     raw = np.frombuffer(text, np.uint8)
     starts = [np.zeros(1, np.int64)]
     size, overlap = 1 << 22, 1 << 5
@@ -43,13 +60,11 @@ def chunk_starts(text: bytes) -> np.ndarray:
         starts.append(ends[ends >= first] + 1)
     space = _SPACE[raw]
     words = np.flatnonzero(space[:-1] & ~space[1:]) + 1
-    at = np.searchsorted(words, np.concatenate(starts[1:]) if len(starts) > 1 else starts[0])
-    found = np.unique(np.concatenate((starts[0], words[at[at < len(words)]])))
+    found = np.unique(np.concatenate((starts[0], *[_moved(at, words, raw) for at in starts[1:]])))
     gaps = np.diff(np.append(found, len(raw)))
     if (gaps > LONGEST).any():  # text that repeats itself may never end a chunk
         more = np.concatenate([np.arange(a + LONGEST, a + n, LONGEST) for a, n in zip(found, gaps) if n > LONGEST])
-        at = np.searchsorted(words, more)
-        found = np.unique(np.concatenate((found, words[at[at < len(words)]])))
+        found = np.unique(np.concatenate((found, _moved(more, words, raw))))
     return found
 
 

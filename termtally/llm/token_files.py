@@ -21,6 +21,7 @@ import json
 import os
 import re
 import struct
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -50,9 +51,17 @@ WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|
 REMEMBERED = 500_000
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop path as a URI that Arrow can open: the same storage under the name that Arrow knows."""
+    uri = re.sub(r"^file:/+", "file:///", uri)
+    uri = re.sub(r"^s3[an]://", "s3://", uri)
+    uri = re.sub(r"^dbfs:/+", "file:///dbfs/", uri)
+    return re.sub(r"^wasb(s?)://([^/]*)\.blob\.", r"abfs\1://\2.dfs.", uri)
+
+
 def opened(uri: str) -> tuple[pa.fs.FileSystem, str]:
     """The file system and path of a URI or local path, as any executor can open it."""
-    return pa.fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
+    return pa.fs.FileSystem.from_uri(arrow_uri(uri))
 
 
 def _characters(kind: str) -> str:
@@ -73,6 +82,13 @@ def _plain_words() -> re.Pattern:
     )
 
 
+@functools.cache
+def _new_characters() -> re.Pattern:
+    """Characters without a kind in this Python's Unicode tables; others may know them already."""
+    every = "".join("x" if unicodedata.category(chr(c)) == "Cn" else " " for c in range(0x110000))
+    return re.compile("[" + "".join(rf"\U{m.start():08x}-\U{m.end() - 1:08x}" for m in re.finditer("x+", every)) + "]")
+
+
 def words_of(text: str) -> list[str]:
     """The words that a byte-level tokenizer cuts a text into."""
     plain = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
@@ -83,7 +99,8 @@ class Encoder:
     """Ids of texts by a tokenizer file's content, as the smallest numbers that hold them.
 
     A byte-level tokenizer encodes each word by itself, so its model is asked once for each
-    word, and a task remembers the answers; other kinds get whole texts.  Added tokens, such as
+    word, and a task remembers the answers; other kinds get whole texts, as do texts with
+    characters too new to be sure where words end.  Added tokens, such as
     <|endoftext|>, have their own id wherever a text holds them, and words end there.
     """
 
@@ -108,7 +125,7 @@ class Encoder:
 
     def ids(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         for t in texts:
-            if self.by_word:
+            if self.by_word and (not t or t.isascii() or not _new_characters().search(t)):
                 if len(self.words) > REMEMBERED:
                     self.words.clear()
                 found = b"".join([

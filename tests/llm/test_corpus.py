@@ -189,6 +189,37 @@ def test_words_are_cut_alike_with_and_without_rare_characters():
             assert token_files.words_of(text) == regex.findall(token_files.WORD, text)
 
 
+def test_repeated_passages_without_spaces_are_removed(spark):
+    """Documents of random Chinese characters; one passage is in all of them, at shifted places."""
+    rng = random.Random(12)
+    write = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(n))
+    passage = write(120)
+    made = [write(rng.randint(50, 400)) + passage + write(rng.randint(50, 400)) for _ in range(12)] + [write(500) for _ in range(5)]
+    table = spark.createDataFrame([*enumerate(made), (3, made[3])], "doc_id long, text string")
+    got = repeated_passages.without_repeats(table).collect()
+    assert len(got) == 18 and [r.text for r in got if r.doc_id in (0, 12, 13)] == [made[i] for i in sorted((0, 12, 13))]
+    for r in got:
+        if 0 < r.doc_id < 12:
+            # All but the ends, where a chunk runs on into text of the document's own.
+            assert r.n_removed == 1 and passage[40:80] not in r.text
+            assert len(made[r.doc_id]) - len(r.text) <= len(passage) and "\ufffd" not in r.text
+
+
+def test_token_files_open_hadoop_paths_and_know_new_characters():
+    from tokenizers import Tokenizer
+
+    assert token_files.arrow_uri("s3a://bucket/a b") == "s3://bucket/a b" and token_files.arrow_uri("/data/x") == "/data/x"
+    assert token_files.arrow_uri("file:/data/x") == "file:///data/x" and token_files.arrow_uri("dbfs:/data/x") == "file:///dbfs/data/x"
+    assert token_files.arrow_uri("wasbs://c@a.blob.core.windows.net/x") == "abfss://c@a.dfs.core.windows.net/x"
+    assert token_files.arrow_uri("hdfs://name/x") == "hdfs://name/x"
+    text = open(f"{TOKENIZERS}/byte_bpe_50k.json").read()
+    encoder, library, rng = token_files.Encoder(text), Tokenizer.from_str(text), random.Random(7)
+    every = [c for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000]
+    for _ in range(4000):
+        t = "".join(chr(rng.choice(every)) if rng.random() < 0.5 else rng.choice(["'s", " ", "a", "1", ".", "\n"]) for _ in range(12))
+        assert next(encoder.ids([t])).tolist() == library.encode(t, add_special_tokens=False).ids + [0]
+
+
 def test_pseudonyms_keep_format_and_links(docs, empty):
     names = pseudonyms.Pseudonyms(b"key")
     for n in (2, 3, 97, 1000):
