@@ -10,8 +10,10 @@ The probability of a word after another is
     (pairs + PRIOR * p(word)) / (count of the word before + PRIOR)
 
 with p(word) from exact counts.  What is sent to all workers has a bound: exact counts of the
-``HEAD`` most frequent words at most, and ``FILTER_BYTES`` of the filter at a time.  The exact
-counts of rarer words are joined to the texts that have them, and a filter beyond that size is worked off in several passes.
+``HEAD`` most frequent words at most, and ``FILTER_BYTES`` of the filter at a time.  Tokens next to
+or made of rarer words are left open: what is known about them goes into a short row for the
+text, which gets the exact counts by a join and is finished then.  Texts themselves are never
+shuffled.  A filter beyond its size is worked off in several passes over the texts.
 """
 
 from __future__ import annotations
@@ -125,8 +127,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """word (hash) and n: exact counts of all words and of the end token."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = tokens(batch.column(1).to_pylist())[0]
+        for part in (part for batch in batches for part in slices(batch)):
+            words = tokens(part.column(1).to_pylist())[0]
             found, n = np.unique(words.view(np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["word", "n"])
 
@@ -141,29 +143,49 @@ def counts_of(words: np.ndarray, known: np.ndarray, n_known: np.ndarray) -> np.n
     return np.where(known[at] == words, n_known[at], 0.0)
 
 
-def with_rare_counts(keyed: DataFrame, tail: DataFrame, head: Broadcast) -> DataFrame:
-    """Add to each ``key`` the words of its text that ``tail`` counts (rare) and their counts (n_rare).
+def log_probabilities(c: np.ndarray, before: np.ndarray, both: np.ndarray, mass: float) -> tuple[np.ndarray, np.ndarray]:
+    """log10 of each token's probability by itself, and after the word before (0 where ``both`` is below 0).
 
-    Words are looked up once for each different text.
+    ``c``, ``before`` and ``both`` count the token, the word before it and the pair.
     """
+    p = (c + 0.5) / mass
+    both = np.minimum(both, np.minimum(c, before).clip(1))
+    after = np.log10((np.maximum(both, 0) + PRIOR * p) / (np.maximum(before, both) + PRIOR))
+    return np.log10(p), np.where(both < 0, 0.0, after)
 
-    def work():
-        def do(keys: list, texts: list) -> list[list]:
-            found, starts = tokens(texts)
-            words = found.view(np.int64)
-            outside = counts_of(words, *head.value) == 0
-            parts = zip(np.split(words, starts[1:]), np.split(outside, starts[1:]))
-            return [[k["text_key"] for k in keys], [np.unique(w[o]).tolist() for w, o in parts]]
 
-        return do
+def finished(scored: DataFrame, tail: DataFrame, mass: float) -> DataFrame:
+    """Add what the open tokens of each text give, with the counts that ``tail`` has of rare words.
 
-    rare = map_texts(keyed, work, "text_key bigint, words array<bigint>", "key", as_bytes=True)
-    counted = (
-        rare.where(F.size("words") > 0).dropDuplicates(["text_key"]).select("text_key", F.explode("words").alias("word"))
-        .join(tail, "word").groupBy("text_key").agg(F.collect_list(F.struct("word", "n")).alias("found"))
+    Words are looked up once for each different text.
+    """
+    scored = materialize(scored)
+    unknown = lambda words, counts: F.filter(F.zip_with(words, counts, lambda w, n: F.when(n == 0, w)), lambda w: w.isNotNull())
+    asked = F.array_distinct(F.concat(unknown("open.word", "open.c"), unknown("open.previous", "open.before")))
+    lookups = scored.where(F.size("open.word") > 0).dropDuplicates(["text_key"]).select("text_key", F.explode(asked).alias("word"))
+    found = materialize(lookups.join(tail, "word").groupBy("text_key").agg(F.collect_list("word").alias("rare"), F.collect_list("n").alias("n_rare")))
+
+    @F.arrow_udf("struct<n_known: bigint, base_score: double, score: double>")
+    def added(open_: pa.Array, rare: pa.Array, n_rare: pa.Array) -> pa.Array:
+        out = []
+        for o, words, n in zip(open_.to_pylist(), rare.to_pylist(), n_rare.to_pylist()):
+            if not o["word"]:
+                out.append({"n_known": 0, "base_score": 0.0, "score": 0.0})
+                continue
+            order = np.argsort(np.array(words or [], np.int64))
+            known = np.array(words or [], np.int64)[order], np.array(n or [], np.float64)[order]
+            c, before = np.array(o["c"], np.float64), np.array(o["before"], np.float64)
+            new = (c == 0) & np.array(o["alone"], bool)
+            c = np.where(c == 0, counts_of(np.array(o["word"], np.int64), *known), c)
+            before = np.where(before == 0, counts_of(np.array(o["previous"], np.int64), *known), before)
+            base, score = log_probabilities(c, before, np.array(o["both"], np.float64), mass)
+            out.append({"n_known": int((c[new] > 0).sum()), "base_score": float(base[new].sum()), "score": float(score.sum())})
+        return pa.array(out, pa.struct([("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]))
+
+    joined = scored.join(found, "text_key", "left").withColumn("added", added("open", "rare", "n_rare"))
+    return joined.select(
+        "doc_id", "held_out", "text_key", "n_tokens", *[(F.col(c) + F.col(f"added.{c}")).alias(c) for c in ("n_known", "base_score", "score")]
     )
-    key = F.col("key").withField("rare", F.col("found.word")).withField("n_rare", F.col("found.n"))
-    return keyed.join(counted, F.col("key.text_key") == F.col("text_key"), "left").select(key.alias("key"), "text")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -253,9 +275,7 @@ def model_scores(docs: DataFrame) -> DataFrame:
     counts = spark.sparkContext.broadcast((head_words, head_counts))
     text_key = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
     keyed = docs.select(F.struct("doc_id", held_out().alias("held_out"), text_key.alias("text_key")).alias("key"), "text")
-    if not tail.isEmpty():
-        keyed = with_rare_counts(keyed, tail, counts)
-        keyed = materialize(keyed) if passes[1:] else keyed  # one pass reads the texts only once
+    has_tail = not tail.isEmpty()
 
     def scored(number: int, chosen: list[int]) -> DataFrame:
         parts = built.where(F.col("segment").between(chosen[0], chosen[-1])).collect() if chosen else []
@@ -267,31 +287,37 @@ def model_scores(docs: DataFrame) -> DataFrame:
             def do(keys: list, texts: list) -> list[list]:
                 found, starts = tokens(texts)
                 signed = found.view(np.int64)
-                c = counts_of(signed, *counts.value)
-                if rare := [k for k in keys if k.get("rare")]:
-                    words, first = np.unique(np.concatenate([k["rare"] for k in rare]), return_index=True)
-                    c += counts_of(signed, words, np.concatenate([k["n_rare"] for k in rare])[first])
-                p = (c + 0.5) / mass
+                previous = np.concatenate((END.reshape(1).view(np.int64), signed[:-1]))
+                c, before = counts_of(signed, *counts.value), counts_of(previous, *counts.value)
                 both = held.counts(pairs(found)) if sizes else np.full(len(found), 0.0 if number == 0 else -1.0)
-                end = c[starts[0] + np.flatnonzero(found == END)[0]] if len(found) else 0.0
-                before = np.concatenate(([end], c[:-1]))
-                both = np.minimum(both, np.minimum(c, before).clip(1))
-                score = np.where(both < 0, 0.0, np.log10((np.maximum(both, 0) + PRIOR * p) / (np.maximum(before, both) + PRIOR)))
+                base, score = log_probabilities(c, before, both, mass)
+                opened: list = [{"word": [], "previous": [], "c": [], "before": [], "both": [], "alone": []}] * len(keys)
+                if has_tail:
+                    # A token by itself is scored in the first pass, with the word before in that of its pair.
+                    left = np.flatnonzero((c == 0) & (number == 0) | ((c == 0) | (before == 0)) & (both >= 0))
+                    base[c == 0] = 0.0
+                    score[left] = 0.0
+                    cuts = np.searchsorted(left, starts[1:])
+                    columns = {"word": signed, "previous": previous, "c": c, "before": before, "both": both, "alone": np.full(len(c), number == 0)}
+                    split = {name: np.split(column[left], cuts) for name, column in columns.items()}
+                    opened = [{name: split[name][i].tolist() for name in split} for i in range(len(keys))]
                 total_of = lambda x: np.add.reduceat(x, starts).tolist()
                 return [
                     [k["doc_id"] for k in keys], [k["held_out"] for k in keys], [k["text_key"] for k in keys],
                     np.diff(np.append(starts, len(found))).tolist(), total_of((c > 0).astype(np.int64)),
-                    total_of(np.log10(p)), total_of(score),
+                    total_of(base), total_of(score), opened,
                 ]
 
             return do
 
         kind = docs.schema["doc_id"].dataType.simpleString()
-        return map_texts(
+        out = map_texts(
             keyed, work,
-            f"doc_id {kind}, held_out boolean, text_key bigint, n_tokens bigint, n_known bigint, base_score double, score double",
+            f"doc_id {kind}, held_out boolean, text_key bigint, n_tokens bigint, n_known bigint, base_score double, score double, "
+            "open struct<word: array<bigint>, previous: array<bigint>, c: array<double>, before: array<double>, both: array<double>, alone: array<boolean>>",
             "key", "text", as_bytes=True,
         )
+        return finished(out, tail, mass) if has_tail else out.drop("open")
 
     out = scored(0, passes[0])
     if passes[1:]:
