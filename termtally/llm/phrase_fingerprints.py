@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 # Places of a fingerprint, four hexadecimal digits each; 0000 is a place without a phrase.
 PLACES = 128
@@ -77,12 +78,14 @@ def fingerprints(*texts: Column | str) -> Column:
     return parsed(*texts)
 
 
-def likeness(a: Column | str, b: Column | str) -> Column:
+@F.pandas_udf(DoubleType())
+def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """The estimated share of phrases that two fingerprinted texts have in common, 0 to 1.
 
     Places that are empty in both say nothing; two texts without phrases are alike (1).
     """
-    value = lambda c, i: F.substring(c, i * 4 + 1, F.lit(4))
-    places = F.sequence(F.lit(0), F.lit(PLACES - 1))
-    used = F.filter(places, lambda i: (value(a, i) != "0000") | (value(b, i) != "0000"))
-    return F.coalesce(F.try_divide(F.size(F.filter(used, lambda i: value(a, i) == value(b, i))), F.size(used)), F.lit(1.0))
+    # Four hexadecimal digits are compared as one number.
+    one, other = (np.frombuffer("".join(c).encode(), "<u4").reshape(-1, PLACES) for c in (a, b))
+    used = (one != int.from_bytes(b"0000")) | (other != int.from_bytes(b"0000"))
+    n = used.sum(axis=1)
+    return pd.Series(np.where(n > 0, ((one == other) & used).sum(axis=1) / np.maximum(n, 1), 1.0))
