@@ -39,6 +39,8 @@ PRIOR = 300.0
 BASE, PROBES, BITS = 1.6, 6, 10
 #: Tokens that a task counts together before it sends their pairs on, and text in a segment.
 TOGETHER, SEGMENT_BYTES = 3_000_000, 16 << 20
+#: What is known of a token whose count, or that of the word before it, must be looked up.
+OPEN = np.dtype([("word", "<i8"), ("previous", "<i8"), ("c", "<f8"), ("before", "<f8"), ("both", "<f8"), ("alone", "?")])
 END = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -160,25 +162,23 @@ def finished(scored: DataFrame, tail: DataFrame, mass: float) -> DataFrame:
     Words are looked up once for each different text.
     """
     scored = materialize(scored)
-    unknown = lambda words, counts: F.filter(F.zip_with(words, counts, lambda w, n: F.when(n == 0, w)), lambda w: w.isNotNull())
-    asked = F.array_distinct(F.concat(unknown("open.word", "open.c"), unknown("open.previous", "open.before")))
-    lookups = scored.where(F.size("open.word") > 0).dropDuplicates(["text_key"]).select("text_key", F.explode(asked).alias("word"))
+    lookups = scored.where(F.size("asked") > 0).dropDuplicates(["text_key"]).select("text_key", F.explode("asked").alias("word"))
     found = materialize(lookups.join(tail, "word").groupBy("text_key").agg(F.collect_list("word").alias("rare"), F.collect_list("n").alias("n_rare")))
 
     @F.arrow_udf("struct<n_known: bigint, base_score: double, score: double>")
     def added(open_: pa.Array, rare: pa.Array, n_rare: pa.Array) -> pa.Array:
         out = []
-        for o, words, n in zip(open_.to_pylist(), rare.to_pylist(), n_rare.to_pylist()):
-            if not o["word"]:
+        for packed, words, n in zip(open_.to_pylist(), rare.to_pylist(), n_rare.to_pylist()):
+            if not packed:
                 out.append({"n_known": 0, "base_score": 0.0, "score": 0.0})
                 continue
-            order = np.argsort(np.array(words or [], np.int64))
-            known = np.array(words or [], np.int64)[order], np.array(n or [], np.float64)[order]
-            c, before = np.array(o["c"], np.float64), np.array(o["before"], np.float64)
-            new = (c == 0) & np.array(o["alone"], bool)
-            c = np.where(c == 0, counts_of(np.array(o["word"], np.int64), *known), c)
-            before = np.where(before == 0, counts_of(np.array(o["previous"], np.int64), *known), before)
-            base, score = log_probabilities(c, before, np.array(o["both"], np.float64), mass)
+            o, words = np.frombuffer(packed, OPEN), np.array(words or [], np.int64)
+            order = np.argsort(words)
+            known = words[order], np.array(n or [], np.float64)[order]
+            new = (o["c"] == 0) & o["alone"]
+            c = np.where(o["c"] == 0, counts_of(o["word"], *known), o["c"])
+            before = np.where(o["before"] == 0, counts_of(o["previous"], *known), o["before"])
+            base, score = log_probabilities(c, before, o["both"], mass)
             out.append({"n_known": int((c[new] > 0).sum()), "base_score": float(base[new].sum()), "score": float(score.sum())})
         return pa.array(out, pa.struct([("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]))
 
@@ -287,25 +287,30 @@ def model_scores(docs: DataFrame) -> DataFrame:
             def do(keys: list, texts: list) -> list[list]:
                 found, starts = tokens(texts)
                 signed = found.view(np.int64)
-                previous = np.concatenate((END.reshape(1).view(np.int64), signed[:-1]))
-                c, before = counts_of(signed, *counts.value), counts_of(previous, *counts.value)
+                c = counts_of(signed, *counts.value)
+                before = np.concatenate((counts_of(END.reshape(1).view(np.int64), *counts.value), c[:-1]))
                 both = held.counts(pairs(found)) if sizes else np.full(len(found), 0.0 if number == 0 else -1.0)
                 base, score = log_probabilities(c, before, both, mass)
-                opened: list = [{"word": [], "previous": [], "c": [], "before": [], "both": [], "alone": []}] * len(keys)
+                asked, opened = [[]] * len(keys), [b""] * len(keys)
                 if has_tail:
                     # A token by itself is scored in the first pass, with the word before in that of its pair.
                     left = np.flatnonzero((c == 0) & (number == 0) | ((c == 0) | (before == 0)) & (both >= 0))
                     base[c == 0] = 0.0
                     score[left] = 0.0
-                    cuts = np.searchsorted(left, starts[1:])
-                    columns = {"word": signed, "previous": previous, "c": c, "before": before, "both": both, "alone": np.full(len(c), number == 0)}
-                    split = {name: np.split(column[left], cuts) for name, column in columns.items()}
-                    opened = [{name: split[name][i].tolist() for name in split} for i in range(len(keys))]
+                    records = np.zeros(len(left), OPEN)
+                    records["word"], records["previous"] = signed[left], np.append(END.view(np.int64), signed)[left]
+                    records["c"], records["before"], records["both"], records["alone"] = c[left], before[left], both[left], number == 0
+                    bounds = [0, *np.searchsorted(left, starts[1:]).tolist(), len(left)]
+                    for i in range(len(keys)):
+                        if bounds[i] < bounds[i + 1]:
+                            r = records[bounds[i] : bounds[i + 1]]
+                            opened[i] = r.tobytes()
+                            asked[i] = list({*r["word"][r["c"] == 0].tolist(), *r["previous"][r["before"] == 0].tolist()})
                 total_of = lambda x: np.add.reduceat(x, starts).tolist()
                 return [
                     [k["doc_id"] for k in keys], [k["held_out"] for k in keys], [k["text_key"] for k in keys],
                     np.diff(np.append(starts, len(found))).tolist(), total_of((c > 0).astype(np.int64)),
-                    total_of(base), total_of(score), opened,
+                    total_of(base), total_of(score), asked, opened,
                 ]
 
             return do
@@ -314,10 +319,10 @@ def model_scores(docs: DataFrame) -> DataFrame:
         out = map_texts(
             keyed, work,
             f"doc_id {kind}, held_out boolean, text_key bigint, n_tokens bigint, n_known bigint, base_score double, score double, "
-            "open struct<word: array<bigint>, previous: array<bigint>, c: array<double>, before: array<double>, both: array<double>, alone: array<boolean>>",
+            "asked array<bigint>, open binary",
             "key", "text", as_bytes=True,
         )
-        return finished(out, tail, mass) if has_tail else out.drop("open")
+        return finished(out, tail, mass) if has_tail else out.drop("asked", "open")
 
     out = scored(0, passes[0])
     if passes[1:]:
