@@ -20,6 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termtally.workspace import materialize
+
 from .batches import map_texts
 
 #: A chunk ends after a byte where these bits of the hash are zero: after 32 bytes on average.
@@ -101,13 +103,16 @@ def _text_key() -> Column:
 def repeats(docs: DataFrame) -> DataFrame:
     """doc_id, text_key and the repeated chunks: (span, digest, whether this document is their first).
 
-    Occurrences are counted before the shuffle, so a passage in very many documents is no
-    bottleneck, and only repeated chunks are gathered by document.  Equal rows bring equal
-    chunks, which are gathered once.
+    Texts are cut once and their chunks stored.  Occurrences are counted before the shuffle and
+    the repeated digests stored too, so that the join with them can split a passage in very many
+    documents over tasks.  Only repeated chunks are gathered by document.  Equal rows bring
+    equal chunks, which are gathered once.
     """
-    cut = chunks(docs)
+    cut = materialize(chunks(docs))
     document = F.struct("doc_id", "text_key")
-    often = cut.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(document).alias("first")).where("n > 1")
+    often = materialize(
+        cut.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(document).alias("first")).where("n > 1").drop("n")
+    )
     found = cut.join(often, "digest")
     return found.groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("span", "digest", (document == F.col("first")).alias("own"))).alias("chunks")
