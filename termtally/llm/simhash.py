@@ -198,8 +198,9 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     prints = materialize(fingerprints(docs, shingle))
     distinct = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("first")))
     reached = components(links(distinct.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    classed = distinct.join(reached, "fp", "left").select("fp", "first", F.coalesce("component", "fp").alias("c"))
-    names = classed.groupBy("c").agg(F.min("first").alias("component_id"))
+    classed = materialize(distinct.join(reached, "fp", "left").select("fp", "first", F.coalesce("component", "fp").alias("c")))
+    # Stored before the join, so that a class of very many fingerprints is split over tasks.
+    names = materialize(classed.groupBy("c").agg(F.min("first").alias("component_id")))
     by_print = classed.join(names, "c").select("fp", "component_id")
     return prints.join(by_print, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
