@@ -9,11 +9,14 @@ The probability of a word after another is
 
     (pairs + PRIOR * p(word)) / (count of the word before + PRIOR)
 
-with p(word) from exact counts.  What is sent to all workers has a bound: exact counts of the
-``HEAD`` most frequent words at most, and ``FILTER_BYTES`` of the filter at a time.  Tokens next to
-or made of rarer words are left open: what is known about them goes into a short row for the
-text, which gets the exact counts by a join and is finished then.  Texts themselves are never
-shuffled.  A filter beyond its size is worked off in several passes over the texts.
+with ``p(word)`` and counts of words exact, and ``pairs`` the least count of its level, so that it
+never exceeds the true one but for false answers.  Each word of a text is once the word before
+another, so the logarithm falls into a part for every word and one for every pair.
+
+What is sent to all workers has a bound: exact counts of the ``HEAD`` most frequent words at most,
+and ``FILTER_BYTES`` of the filter at a time.  Rarer words of a text are listed in its short row and
+get their counts by a join.  Texts themselves are never shuffled.  A filter beyond its size is
+worked off in several passes over the texts.
 """
 
 from __future__ import annotations
@@ -32,15 +35,13 @@ from termtally.workspace import materialize
 
 from .batches import map_texts, slices
 
-HEAD = 2_000_000
+HEAD = 500_000
 FILTER_BYTES = 256 << 20
 PRIOR = 300.0
 #: Levels are 1 + log_BASE(count), rounded down; PROBES bits are set for each in BITS bits.
 BASE, PROBES, BITS = 1.6, 6, 10
 #: Tokens that a task counts together before it sends their pairs on, and text in a segment.
 TOGETHER, SEGMENT_BYTES = 3_000_000, 16 << 20
-#: What is known of a token whose count, or that of the word before it, must be looked up.
-OPEN = np.dtype([("word", "<i8"), ("previous", "<i8"), ("c", "<f8"), ("before", "<f8"), ("both", "<f8"), ("alone", "?")])
 END = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -98,7 +99,7 @@ class CountFilter:
         self.data = np.frombuffer(b"".join(parts.values()), np.uint8)
 
     def counts(self, h: np.ndarray) -> np.ndarray:
-        """About how often each pair occurred; -1 if its segment is not here."""
+        """The least count of each pair's level, 0 for pairs not met; -1 if its segment is not here."""
         segment = segment_of(h, len(self.bits))
         out = np.where(self.bits[segment] > 0, 0.0, -1.0)
         left = np.flatnonzero(out == 0)
@@ -111,8 +112,7 @@ class CountFilter:
                 place = place.astype(np.int64)
                 hit &= (self.data[start + (place >> 3)] >> (place & 7) & 1).astype(bool)
             left = left[hit]
-            low, high = np.ceil(BASE ** (level - 1)), np.ceil(BASE**level) - 1
-            out[left] = (low * max(low, high)) ** 0.5
+            out[left] = np.ceil(BASE ** (level - 1))
         return out
 
 
@@ -125,18 +125,6 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """word (hash) and n: exact counts of all words and of the end token."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch)):
-            words = tokens(part.column(1).to_pylist())[0]
-            found, n = np.unique(words.view(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["word", "n"])
-
-    return _texts(docs).mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-
-
 def counts_of(words: np.ndarray, known: np.ndarray, n_known: np.ndarray) -> np.ndarray:
     """The count of each word by a sorted list of known ones; 0 for others."""
     if not len(known):
@@ -145,93 +133,97 @@ def counts_of(words: np.ndarray, known: np.ndarray, n_known: np.ndarray) -> np.n
     return np.where(known[at] == words, n_known[at], 0.0)
 
 
-def log_probabilities(c: np.ndarray, before: np.ndarray, both: np.ndarray, mass: float) -> tuple[np.ndarray, np.ndarray]:
-    """log10 of each token's probability by itself, and after the word before (0 where ``both`` is below 0).
+def finished(scored: DataFrame, tail: DataFrame, mass: float) -> DataFrame:
+    """Add what the ``rare`` words of each row give, with their exact counts from ``tail``.
 
-    ``c``, ``before`` and ``both`` count the token, the word before it and the pair.
+    ``pairs`` has the count of each rare word with the one before; -1 if another pass knows it.
     """
+    rows = materialize(scored).withColumn("row", F.monotonically_increasing_id())
+    listed = rows.select("row", "first_pass", F.explode(F.arrays_zip("rare", "pairs")).alias("at"))
+    known = listed.select("row", "first_pass", F.col("at.rare").alias("word"), F.col("at.pairs").alias("pairs")).join(tail, "word", "left")
+    c, nothing = F.coalesce("n", F.lit(0)), F.lit(0.0)
     p = (c + 0.5) / mass
-    both = np.minimum(both, np.minimum(c, before).clip(1))
-    after = np.log10((np.maximum(both, 0) + PRIOR * p) / (np.maximum(before, both) + PRIOR))
-    return np.log10(p), np.where(both < 0, 0.0, after)
-
+    added = known.groupBy("row").agg(
+        F.count_if(F.col("first_pass") & (c > 0)).alias("more_known"),
+        F.sum(F.when(F.col("first_pass"), F.log10(p)).otherwise(nothing)).alias("more_base"),
+        F.sum(
+            F.when(F.col("pairs") >= 0, F.log10(F.col("pairs") + PRIOR * p)).otherwise(nothing)
+            - F.when(F.col("first_pass"), F.log10(c + PRIOR)).otherwise(nothing)
+        ).alias("more_score"),
+    )
+    return rows.drop("rare", "pairs").join(added, "row", "left").select(
+        "doc_id", "held_out", "text_key", "n_tokens",
+        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        (F.col("base_score") + F.coalesce("more_base", nothing)).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", nothing)).alias("score"),
+    )
 
-def finished(scored: DataFrame, tail: DataFrame, mass: float) -> DataFrame:
-    """Add what the open tokens of each text give, with the counts that ``tail`` has of rare words.
 
-    Words are looked up once for each different text.
-    """
-    scored = materialize(scored)
-    lookups = scored.where(F.size("asked") > 0).dropDuplicates(["text_key"]).select("text_key", F.explode("asked").alias("word"))
-    found = materialize(lookups.join(tail, "word").groupBy("text_key").agg(F.collect_list("word").alias("rare"), F.collect_list("n").alias("n_rare")))
-
-    @F.arrow_udf("struct<n_known: bigint, base_score: double, score: double>")
-    def added(open_: pa.Array, rare: pa.Array, n_rare: pa.Array) -> pa.Array:
-        out = []
-        for packed, words, n in zip(open_.to_pylist(), rare.to_pylist(), n_rare.to_pylist()):
-            if not packed:
-                out.append({"n_known": 0, "base_score": 0.0, "score": 0.0})
-                continue
-            o, words = np.frombuffer(packed, OPEN), np.array(words or [], np.int64)
-            order = np.argsort(words)
-            known = words[order], np.array(n or [], np.float64)[order]
-            new = (o["c"] == 0) & o["alone"]
-            c = np.where(o["c"] == 0, counts_of(o["word"], *known), o["c"])
-            before = np.where(o["before"] == 0, counts_of(o["previous"], *known), o["before"])
-            base, score = log_probabilities(c, before, o["both"], mass)
-            out.append({"n_known": int((c[new] > 0).sum()), "base_score": float(base[new].sum()), "score": float(score.sum())})
-        return pa.array(out, pa.struct([("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]))
-
-    joined = scored.join(found, "text_key", "left").withColumn("added", added("open", "rare", "n_rare"))
-    return joined.select(
-        "doc_id", "held_out", "text_key", "n_tokens", *[(F.col(c) + F.col(f"added.{c}")).alias(c) for c in ("n_known", "base_score", "score")]
-    )
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct key in order with its total count."""
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.add.reduceat(counts[order].astype(np.int64), first) if len(keys) else counts.astype(np.int64)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("string").cast("binary").alias("text"))
 
 
-def filter_segments(docs: DataFrame, segments: int) -> DataFrame:
-    """segment and data: the filter over all word pairs of the documents.
+def learned_segments(docs: DataFrame, segments: int) -> DataFrame:
+    """segment, data (its part of the filter over all word pairs), words and n_words.
 
-    Each task first counts pairs by itself, so frequent pairs travel once for each task.
+    ``words`` and ``n_words`` are packed: the hashes of the segment's words and their exact counts.
+    Each task first counts by itself, so what is frequent travels once for each task.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted(found: list[np.ndarray]) -> pa.RecordBatch:
-            h, n = np.unique(np.concatenate(found), return_counts=True)
-            cuts = np.searchsorted(segment_of(h, segments), np.arange(segments + 1))
-            spans = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if b > a]
-            n = np.minimum(n, (1 << 32) - 1).astype(np.uint32)
-            return pa.RecordBatch.from_arrays([
-                pa.array([k for k, _, _ in spans], pa.int32()),
-                pa.array([h[a:b].tobytes() for _, a, b in spans], pa.binary()),
-                pa.array([n[a:b].tobytes() for _, a, b in spans], pa.binary()),
-            ], ["segment", "pairs", "n"])
-
-        found, size = [], 0
+        def counted(texts: list[np.ndarray]) -> pa.RecordBatch:
+            columns = [pa.array(range(segments), pa.int32())]
+            for found in ([pairs(t) for t in texts], texts):
+                h, n = np.unique(np.concatenate(found), return_counts=True)
+                n = np.minimum(n, (1 << 32) - 1).astype(np.uint32)
+                cuts = np.searchsorted(segment_of(h, segments), np.arange(segments + 1)).tolist()
+                for x in (h, n):
+                    columns.append(pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()))
+            return pa.RecordBatch.from_arrays(columns, ["segment", "pairs", "n_pairs", "words", "n_words"])
+
+        texts, size = [], 0
         for batch in batches:
             for part in slices(batch):
-                found.append(pairs(tokens(part.column(1).to_pylist())[0]))
-                size += len(found[-1])
+                texts.append(tokens(part.column(1).to_pylist())[0])
+                size += len(texts[-1])
                 if size >= TOGETHER:
-                    yield counted(found)
-                    found, size = [], 0
-        if found:
-            yield counted(found)
+                    yield counted(texts)
+                    texts, size = [], 0
+        if texts:
+            yield counted(texts)
 
     def build(group: pa.Table) -> pa.Table:
-        h = np.frombuffer(b"".join(group["pairs"].to_pylist()), np.uint64)
-        n = np.frombuffer(b"".join(group["n"].to_pylist()), np.uint32)
-        order = np.argsort(h)
-        h = h[order]
-        first = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
-        data = built_segment(h[first], np.add.reduceat(n[order].astype(np.int64), first))
-        return pa.table({"segment": group["segment"][:1], "data": pa.array([data], pa.binary())})
+        def total(name: str) -> tuple[np.ndarray, np.ndarray]:
+            keys = [np.frombuffer(x, np.uint64) for x in group[name].to_pylist()]
+            return _summed(keys, [np.frombuffer(x, np.uint32) for x in group[f"n_{name}"].to_pylist()])
+
+        data = built_segment(*total("pairs"))
+        words, n = total("words")
+        packed = [pa.array([x], pa.binary()) for x in (data, words.tobytes(), n.tobytes())]
+        return pa.table([group["segment"][:1], *packed], ["segment", "data", "words", "n_words"])
+
+    counted = _texts(docs).mapInArrow(count, "segment int, pairs binary, n_pairs binary, words binary, n_words binary")
+    return counted.groupBy("segment").applyInArrow(build, "segment int, data binary, words binary, n_words binary")
+
+
+def word_counts(built: DataFrame) -> DataFrame:
+    """word (hash) and n: exact counts of all words and of the end token."""
 
-    counted = _texts(docs).mapInArrow(count, "segment int, pairs binary, n binary")
-    return counted.groupBy("segment").applyInArrow(build, "segment int, data binary")
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, n in zip(*(c.to_pylist() for c in batch.columns)):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(x, np.int64)) for x in (words, n)], ["word", "n"])
+
+    return built.select("words", "n_words").mapInArrow(unpack, "word bigint, n bigint")
 
 
 def model_scores(docs: DataFrame) -> DataFrame:
@@ -244,7 +236,10 @@ def model_scores(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     learned = docs.where(~held_out())
-    words = materialize(word_counts(learned))
+    size = learned.agg(F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0))).first()[0]
+    segments = max(16, -(-size // SEGMENT_BYTES))
+    built = materialize(learned_segments(learned, segments))
+    words = word_counts(built)
     total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     mass = total + 0.5 * (different + 1)
     # The lowest count from which all words fit into the head; the rest is joined.
@@ -260,9 +255,6 @@ def model_scores(docs: DataFrame) -> DataFrame:
     head_words, head_counts = head["word"].to_numpy()[order], head["n"].to_numpy()[order].astype(np.float64)
     del head, order
     tail = words.where(F.col("n") < lowest)
-    size = learned.agg(F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0))).first()[0]
-    segments = max(16, -(-size // SEGMENT_BYTES))
-    built = materialize(filter_segments(learned, segments))
     sizes = sorted(built.select("segment", F.length("data").alias("size")).collect())  # one row for 16 MB of text
     passes: list[list[int]] = [[]]
     room = FILTER_BYTES
@@ -278,8 +270,9 @@ def model_scores(docs: DataFrame) -> DataFrame:
     has_tail = not tail.isEmpty()
 
     def scored(number: int, chosen: list[int]) -> DataFrame:
-        parts = built.where(F.col("segment").between(chosen[0], chosen[-1])).collect() if chosen else []
+        parts = built.where(F.col("segment").between(chosen[0], chosen[-1])).select("segment", "data").collect() if chosen else []
         sent = spark.sparkContext.broadcast({r["segment"]: bytes(r["data"]) for r in parts})
+        first = number == 0
 
         def work():
             held = CountFilter(segments, sent.value)
@@ -288,29 +281,25 @@ def model_scores(docs: DataFrame) -> DataFrame:
                 found, starts = tokens(texts)
                 signed = found.view(np.int64)
                 c = counts_of(signed, *counts.value)
-                before = np.concatenate((counts_of(END.reshape(1).view(np.int64), *counts.value), c[:-1]))
-                both = held.counts(pairs(found)) if sizes else np.full(len(found), 0.0 if number == 0 else -1.0)
-                base, score = log_probabilities(c, before, both, mass)
-                asked, opened = [[]] * len(keys), [b""] * len(keys)
+                both = held.counts(pairs(found)) if sizes else np.full(len(found), 0.0)
+                p = (c + 0.5) / mass
+                base = np.log10(p) if first else np.zeros(len(p))
+                score = np.where(both >= 0, np.log10(np.maximum(both, 0) + PRIOR * p), 0.0)
+                if first:
+                    score -= np.log10(c + PRIOR)
+                rare, with_before = [[]] * len(keys), [[]] * len(keys)
                 if has_tail:
-                    # A token by itself is scored in the first pass, with the word before in that of its pair.
-                    left = np.flatnonzero((c == 0) & (number == 0) | ((c == 0) | (before == 0)) & (both >= 0))
-                    base[c == 0] = 0.0
-                    score[left] = 0.0
-                    records = np.zeros(len(left), OPEN)
-                    records["word"], records["previous"] = signed[left], np.append(END.view(np.int64), signed)[left]
-                    records["c"], records["before"], records["both"], records["alone"] = c[left], before[left], both[left], number == 0
+                    left = np.flatnonzero((c == 0) & (first | (both >= 0)))
+                    base[left] = score[left] = 0.0
                     bounds = [0, *np.searchsorted(left, starts[1:]).tolist(), len(left)]
-                    for i in range(len(keys)):
-                        if bounds[i] < bounds[i + 1]:
-                            r = records[bounds[i] : bounds[i + 1]]
-                            opened[i] = r.tobytes()
-                            asked[i] = list({*r["word"][r["c"] == 0].tolist(), *r["previous"][r["before"] == 0].tolist()})
+                    spans = list(zip(bounds, bounds[1:]))
+                    rare = [signed[left[a:b]] for a, b in spans]
+                    with_before = [both[left[a:b]].astype(np.int32) for a, b in spans]
                 total_of = lambda x: np.add.reduceat(x, starts).tolist()
                 return [
                     [k["doc_id"] for k in keys], [k["held_out"] for k in keys], [k["text_key"] for k in keys],
                     np.diff(np.append(starts, len(found))).tolist(), total_of((c > 0).astype(np.int64)),
-                    total_of(base), total_of(score), asked, opened,
+                    total_of(base), total_of(score), [first] * len(keys), rare, with_before,
                 ]
 
             return do
@@ -319,10 +308,10 @@ def model_scores(docs: DataFrame) -> DataFrame:
         out = map_texts(
             keyed, work,
             f"doc_id {kind}, held_out boolean, text_key bigint, n_tokens bigint, n_known bigint, base_score double, score double, "
-            "asked array<bigint>, open binary",
+            "first_pass boolean, rare array<bigint>, pairs array<int>",
             "key", "text", as_bytes=True,
         )
-        return finished(out, tail, mass) if has_tail else out.drop("asked", "open")
+        return finished(out, tail, mass) if has_tail else out.drop("first_pass", "rare", "pairs")
 
     out = scored(0, passes[0])
     if passes[1:]:

@@ -10,6 +10,7 @@ import random
 import re
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -261,13 +262,25 @@ def test_model_has_exact_word_counts_with_any_bounds(docs, empty, texts, monkeyp
     passes = by_id(bloom_model.model_scores(docs))
     monkeypatch.setattr(bloom_model, "HEAD", 12)
     small = by_id(bloom_model.model_scores(docs))
+    follow = [p for i, ws in enumerate(words) if zlib.crc32(str(i).encode()) % 5 != 1 for p in zip([None, *ws], ws)]
+    follow = Counter(follow + list(zip([None, b"no", b"id", b"at", b"all"], [b"no", b"id", b"at", b"all", None])))
+    levels = [math.ceil(bloom_model.BASE**k) for k in range(40)]
+    exact = 0
     for i, ws in enumerate(words):
+        score = 0.0
+        for pair in zip([None, *ws], ws):
+            seen = max((low for low in levels if low <= follow[pair]), default=0)
+            p = (count.get(pair[1], 0) + 0.5) / mass
+            score += math.log10((seen + bloom_model.PRIOR * p) / (count.get(pair[0], 0) + bloom_model.PRIOR))
+        exact += math.isclose(whole[i].score, score, rel_tol=1e-9)
+        assert score - 1e-9 * abs(score) <= whole[i].score <= score + 0.1 * abs(score)  # false answers only add
         base = sum(math.log10((count.get(w, 0) + 0.5) / mass) for w in ws)
         for got in (whole, passes, small):
             assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(ws), sum(w in count for w in ws), len(learned))
             assert math.isclose(got[i].base_score, base, rel_tol=1e-9)
         assert math.isclose(whole[i].score, passes[i].score, rel_tol=1e-9)
         assert math.isclose(whole[i].score, small[i].score, rel_tol=1e-9)
+    assert exact > 0.5 * len(words)
     assert bloom_model.model_scores(empty).count() == 0
 
 
