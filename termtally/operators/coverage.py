@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from termtally.operators.joins import join_null_safe
 from termtally.operators.ranking import rank_within
-from termtally.workspace import bounded_broadcast, materialize
+from termtally.workspace import bounded_broadcast, materialize, store
 
 CANDIDATES = 16
 
@@ -61,7 +61,7 @@ def coverage_plan(posting_terms: DataFrame, candidates: int = CANDIDATES) -> Dat
     name; steps end when every posting has one.  A null category is a group.
     """
     sets = posting_terms.groupBy("job_category", "posting_url").agg(F.array_sort(F.collect_list("skill")).alias("terms"))
-    open_sets = materialize(sets.groupBy("job_category", "terms").agg(F.count(F.lit(1)).alias("n")))
+    open_sets = store(sets.groupBy("job_category", "terms").agg(F.count(F.lit(1)).alias("n")), "open-sets")
     passes = []
     while not passes or not open_sets.isEmpty():
         top = bounded_broadcast(materialize(_candidates(open_sets, candidates)))
@@ -77,8 +77,8 @@ def coverage_plan(posting_terms: DataFrame, candidates: int = CANDIDATES) -> Dat
             lambda rows: _take_steps(rows), "job_category string, place int, skill string, n_new bigint"))
         passes.append(steps.withColumn("pass", F.lit(len(passes))))
         taken = bounded_broadcast(steps.groupBy("job_category").agg(F.collect_list("skill").alias("taken")))
-        open_sets = materialize(
-            join_null_safe(open_sets, taken, ["job_category"]).where(~F.arrays_overlap("terms", "taken")).drop("taken"))
+        left = join_null_safe(open_sets, taken, ["job_category"]).where(~F.arrays_overlap("terms", "taken"))
+        open_sets = store(left.drop("taken"), "open-sets")
     in_order = Window.partitionBy("job_category").orderBy("pass", "place")
     reached = F.sum("n_new").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return reduce(DataFrame.unionByName, passes).select(

@@ -53,6 +53,14 @@ def test_coverage_plan_equals_step_by_step_search(spark, candidates):
     assert bag(coverage.coverage_plan(terms, candidates).collect()) == bag(plain_plan(postings))
 
 
+def test_coverage_plan_of_many_passes(spark):
+    # One candidate settles one step in a pass; no two skills meet in a posting.
+    postings = {("a", f"/job/{i}-{k}"): {f"S{i:02}"} for i in range(16) for k in range(i + 1)}
+    rows = [(*key, s) for key, wanted in postings.items() for s in wanted]
+    terms = spark.createDataFrame(rows, "job_category string, posting_url string, skill string")
+    assert bag(coverage.coverage_plan(terms, 1).collect()) == bag(plain_plan(postings))
+
+
 def test_coverage_plan_of_nothing(spark):
     empty = spark.createDataFrame([], "job_category string, posting_url string, skill string")
     assert coverage.coverage_plan(empty).collect() == []
