@@ -1,9 +1,10 @@
 """Tags of restyled pages: stored pages get new elements and class names and must keep their tags."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from conftest import bag
-from termtally.operators import markup
+from termtally.operators import markup, page_scan
 from termtally.plans import crawling
 from termtally.sources import tables
 
@@ -53,3 +54,11 @@ def test_selectors_tell_requirements_from_similar_offers(spark):
     want = [(100 + i, f"u{i}", pos, t) for i in range(2, 20) for pos, t in enumerate([skills[i % 8], skills[(i + 3) % 8], ""], 1)]
     assert bag(got) == bag([*want, (500, "unknown", 1, "a"), (500, "unknown", 2, "b")])
     assert markup.extract_tags(pages, markup.learn_selectors(pages, earlier.limit(0))).count() == 0
+
+
+def test_rows_of_few_pages_are_held_at_a_time():
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(1_050)), "n": [i % 3 for i in range(1_050)]})
+    read = page_scan.page_batches(lambda page_id, n: [(page_id,)] * n, pa.schema({"page_id": pa.int64()}))
+    found = [part.column(0).to_pylist() for part in read(iter([pages, pages.slice(0, 1)]))]
+    assert sum(found, []) == [i for i in range(1_050) for _ in range(i % 3)]
+    assert max(len(set(part)) for part in found) <= page_scan.PAGES_AT_A_TIME
