@@ -11,7 +11,6 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,19 +82,16 @@ def learn_selectors(restyled: DataFrame, earlier: DataFrame, sample_pages: int =
     known = crawl.requirement_tags(page_scan.index_pages(old_pages, kinds=("tag",))).where("skill != ''")
     known = known.select("url", F.col("skill").alias("text"), F.lit(1).alias("hit")).distinct()
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [
-                (url, board, steps, path_end(path, steps), text)
-                for url, board, html in zip(batch["url"], batch["board_id"], batch["html"])
-                for path, text in texts_with_paths(html)
-                if text
-                for steps in range(1, min(MAX_STEPS, path.count(" ") + 1) + 1)
-            ]
-            yield pd.DataFrame(rows, columns=["url", "board_id", "steps", "path", "text"])
+    def read(url: str, board: int, html: str) -> Iterator[tuple]:
+        for path, text in texts_with_paths(html):
+            if text:
+                for steps in range(1, min(MAX_STEPS, path.count(" ") + 1) + 1):
+                    yield url, board, steps, path_end(path, steps), text
 
     new_pages = restyled.join(sample.select(F.col("new_id").alias("page_id")), "page_id", "left_semi")
-    texts = new_pages.select("url", "board_id", "html").mapInPandas(read, "url string, board_id long, steps int, path string, text string")
+    texts = page_scan.map_pages(
+        new_pages.select("url", "board_id", "html"), read, "url string, board_id long, steps int, path string, text string"
+    )
     counted = texts.join(known, ["url", "text"], "left").groupBy("board_id", "steps", "path").agg(
         F.count("hit").alias("hits"), F.count(F.lit(1)).alias("n")
     )
@@ -115,14 +111,10 @@ def extract_tags(pages: DataFrame, selectors: DataFrame) -> DataFrame:
     without selectors.
     """
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for page_id, url, html, steps, ends in zip(*(batch[c] for c in ("page_id", "url", "html", "steps", "ends"))):
-                wanted = set(ends)
-                texts = [text for path, text in texts_with_paths(html) if path_end(path, steps) in wanted]
-                rows += [(page_id, url, pos, text) for pos, text in enumerate(texts, 1)]
-            yield pd.DataFrame(rows, columns=["page_id", "url", "pos", "skill"])
+    def read(page_id: int, url: str, html: str, steps: int, ends: list[str]) -> Iterator[tuple]:
+        wanted = set(ends)
+        texts = [text for path, text in texts_with_paths(html) if path_end(path, steps) in wanted]
+        return ((page_id, url, pos, text) for pos, text in enumerate(texts, 1))
 
     source = _usable(pages).join(bounded_broadcast(selectors), "board_id").select("page_id", "url", "html", "steps", "ends")
-    return source.mapInPandas(read, "page_id long, url string, pos int, skill string")
+    return page_scan.map_pages(source, read, "page_id long, url string, pos int, skill string")
