@@ -42,6 +42,27 @@ def test_streaming_harvest_equals_batch(spark, sf001):
     assert bag(streams.streaming_harvest(spark, sf001).collect()) == bag(crawling.harvest_mentions(spark, sf001).collect())
 
 
+def test_streaming_harvest_derives_mentions_once_for_many_batches(spark, sf001, tmp_dir, monkeypatch):
+    whole = crawling.crawl_state(spark, sf001)
+    want = bag(whole.mentions().collect())
+    _write_parts(whole.pages, f"{tmp_dir}/pages", 3)
+    derived, mentions = [], crawling.CrawlState.mentions
+    monkeypatch.setattr(crawling.CrawlState, "mentions", lambda state: derived.append(1) or mentions(state))
+    stream = jobs.file_stream(spark, f"{tmp_dir}/pages/part-*", schemas.CRAWL_PAGES, files_per_batch=1)
+    jobs.harvest_stream(spark, stream, whole.boards, whole.categories, f"{tmp_dir}/progress", f"{tmp_dir}/out", f"{tmp_dir}/ckpt")
+    assert len(os.listdir(f"{tmp_dir}/progress/index")) == 3 and len(derived) == 1
+    assert bag(spark.read.parquet(f"{tmp_dir}/out").collect()) == want
+
+
+def test_small_files_of_a_table_share_a_batch(spark, tmp_dir):
+    spark.range(6).repartition(6).write.parquet(f"{tmp_dir}/numbers.parquet")
+    batches = []
+    stream = jobs.table_stream(spark, tmp_dir, "numbers", spark.range(0).schema)
+    writer = stream.writeStream.foreachBatch(lambda batch, number: batches.append(batch.count()))
+    writer.option("checkpointLocation", f"{tmp_dir}/ckpt").trigger(availableNow=True).start().awaitTermination()
+    assert batches == [6]
+
+
 def test_streaming_publish_equals_batch(spark, sf001, tmp_dir):
     from termtally.operators import serving as ops
     from termtally.plans import publishing
