@@ -370,3 +370,16 @@ def test_wide_rows_stay_in_place_whatever_the_number_of_keys(spark, how):
     assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") > 5
     assert not any("html" in line for line in plan.split("\n") if "Exchange" in line)
     assert bag(got.collect()) == bag(wide.join(chosen, "page_id", how).collect())
+
+
+def test_one_row_group_in_many_splits_is_parsed_by_all_cores(spark, tmp_dir):
+    spark.range(2000).selectExpr("id AS page_id", "sha2(string(id), 512) AS html").coalesce(1).write.parquet(f"{tmp_dir}/pages")
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        pages = spark.read.parquet(f"{tmp_dir}/pages")
+        assert pages.rdd.getNumPartitions() >= cores
+        tasks = page_scan.spread_for_parsing(pages).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(tasks) == cores and sum(n for _, n in tasks) == 2000
