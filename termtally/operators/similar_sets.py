@@ -1,19 +1,29 @@
 """Find pairs of similar sets without comparing all pairs, and jobs posted on several boards.
 
 Two sets are similar if the items that both hold are at least a given share of those that
-either holds.  Then they also share some of their rarest items: with all items in one order
-of rarity, two of the first few at least.  Sets meet in an equi-join on such pairs of rare
-items, and every meeting is verified on the whole sets.
+either holds.  The sizes of two sets tell how many items each may have that the other lacks.
+Leaving out so many, in every way, must give the same rest once, so sets meet in an equi-join
+on such rests.  Small sets keep all other items, and hardly any meet that are not similar,
+however many sets there are.  Of larger ones only some of the rarest items are compared, and
+every meeting is verified on the whole sets.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+from math import ceil, comb, floor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtally.operators.components import components
 from termtally.workspace import bounded_broadcast, materialize
 
+# Rests of one set that are compared with sets of one size, if two items of each are not too few.
+MAX_RESTS = 64
+# Sets above this size are compared by pairs of rare items, whatever the sizes.
+LARGE_SET = 20
+
 
 def collect_sets(members: DataFrame, key: str, item: str) -> DataFrame:
     """(key, items): the distinct items of each key as an array, rarest first."""
@@ -25,16 +35,41 @@ def collect_sets(members: DataFrame, key: str, item: str) -> DataFrame:
     )
 
 
-def _rare_pairs(items: str, share: float) -> Column:
-    """Pairs of the rarest items, of which every similar set has one too.
+def _rests(size: int, share: float) -> list[tuple[int, int, list[list[int]]]]:
+    """(smaller, larger, rests) for each size of a similar set: positions that are left of this one.
 
-    A similar set holds at least ``ceil(share * n)`` of the n items, so it lacks at most the
-    others, and among one or two more than those it has one or two.
+    Sets of both sizes that are similar have an equal rest: each lacks at most ``size - common``
+    items of the other, so their rarest common items are among so many more of its first ones.
     """
-    n = F.size(items)
-    first = F.slice(items, 1, n - F.ceil(n * share - 1e-9).cast("int") + 2)
-    pairs = F.flatten(F.transform(first, lambda x, i: F.transform(F.slice(first, i + 2, F.size(first)), lambda y: F.struct(x.alias("x"), y.alias("y")))))
-    return F.when(n >= 2, pairs)
+    found = []
+    for other in range(ceil(size * share - 1e-9), floor(size / share + 1e-9) + 1):
+        smaller, larger = sorted((size, other))
+        common = ceil(share / (1 + share) * (size + other) - 1e-9)
+        if smaller <= LARGE_SET and common < larger:  # else they are equal, and every set is there once
+            compared = common
+            while compared > 2 and comb(larger - common + compared, compared) > MAX_RESTS:
+                compared -= 1
+            first = range(size - common + compared)
+            found.append((smaller, larger, [list(rest) for rest in combinations(first, compared)]))
+    if size > LARGE_SET:
+        first = range(size - ceil(size * share - 1e-9) + 2)
+        found.append((0, 0, [list(rest) for rest in combinations(first, 2)]))
+    return found
+
+
+def meetings(sets: DataFrame, share: float) -> DataFrame:
+    """(a, b): keys a < b of all sets that may be similar, as one of their rests is equal."""
+    sizes = [row[0] for row in sets.select(F.size("items")).distinct().collect()]
+    rests = sets.sparkSession.createDataFrame(
+        [(size, *rest) for size in sizes for rest in _rests(size, share)], "n int, smaller int, larger int, rests array<array<int>>"
+    )
+    dealt = sets.withColumn("n", F.size("items")).join(F.broadcast(rests), "n").withColumn("rest", F.explode("rests"))
+    rest = F.xxhash64("smaller", "larger", F.transform("rest", lambda i: F.get("items", i)))
+    dealt = materialize(dealt.select("key", "n", "smaller", "larger", rest.alias("rest")))
+    one = dealt.where("n = smaller OR smaller = 0").select("rest", "smaller", "larger", F.col("key").alias("one"))
+    other = dealt.where("n = larger OR smaller = 0").select("rest", "smaller", "larger", F.col("key").alias("other"))
+    met = one.join(other, ["rest", "smaller", "larger"]).where("smaller < larger OR one < other")
+    return met.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
 
 
 def similar_pairs(sets: DataFrame, share: float) -> DataFrame:
@@ -43,12 +78,11 @@ def similar_pairs(sets: DataFrame, share: float) -> DataFrame:
     ``sets`` has key and items, an array in an order shared by all sets; every set is there
     once and has at least ``2 / share`` items.
     """
-    dealt = materialize(sets.select("key", "items", F.explode(_rare_pairs("items", share)).alias("pair")))
-    one, other = (dealt.select("pair", F.col("key").alias(k), F.col("items").alias(f"items_{k}")) for k in "ab")
+    met = meetings(sets, share)
+    for k in "ab":
+        met = met.join(sets.select(F.col("key").alias(k), F.col("items").alias(f"items_{k}")), k)
     common = F.size(F.array_intersect("items_a", "items_b"))
-    sizes = F.size("items_a") + F.size("items_b")
-    met = one.join(other, "pair").where("a < b").where(common >= share * (sizes - common) - 1e-9)
-    return met.select("a", "b").distinct()
+    return met.where(common >= share * (F.size("items_a") + F.size("items_b") - common) - 1e-9).select("a", "b")
 
 
 def reposted(members: DataFrame, posting: str, board: Column, item: str, min_items: int, share: float) -> DataFrame:

@@ -51,6 +51,21 @@ def test_similar_pairs_equal_all_pairs(spark, share):
     assert len(got) == len(want) and set(map(tuple, got)) == want and (want or share == 1)
 
 
+def test_sets_with_the_same_rare_items_only_do_not_meet(spark):
+    sets = {f"s{i}": ["x", "y", *(f"{i}-{n}" for n in range(4))] for i in range(300)}
+    sets |= {f"s{i}x": sets[f"s{i}"][:-1] for i in range(0, 300, 50)}
+    got = similar_sets.meetings(spark.createDataFrame(list(sets.items()), "key string, items array<string>"), 0.8).collect()
+    assert bag(got) == bag((f"s{i}", f"s{i}x") for i in range(0, 300, 50))
+
+
+def test_large_similar_sets_are_found(spark):
+    sets = {f"s{i}": [f"{i % 3}-{n:02}" for n in range(30) if n % 9 != i] for i in range(9)} | {"t": [f"0-{n:02}" for n in range(20)]}
+    sets |= {"u": sets["t"][:-3], "v": [f"0-{n:02}" for n in range(24)]}
+    got = similar_sets.similar_pairs(spark.createDataFrame(list(sets.items()), "key string, items array<string>"), 0.8).collect()
+    want = [p for p in combinations(sorted(sets), 2) if len({*sets[p[0]]} & {*sets[p[1]]}) >= 0.8 * len({*sets[p[0]]} | {*sets[p[1]]})]
+    assert bag(got) == bag(want) and {("t", "u"), ("t", "v"), ("s3", "s6")} <= set(want)
+
+
 def test_copies_on_one_board_are_no_repost(spark):
     jobs = {"x/1": "abcde", "x/2": "abcde", "y/1": "vwxyz", "z/1": "vwxyz", "x/3": "vwxyz", "y/2": "abcdf", "x/4": "abcd", "z/2": "abcd"}
     members = spark.createDataFrame([(url, item) for url, items in jobs.items() for item in items * 2], "url string, item string")
