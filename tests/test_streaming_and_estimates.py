@@ -122,6 +122,13 @@ def test_weekly_stream_counts_rows_in_time(spark, tmp_dir):
     assert got["2026-01-19"] == 1 and got["2026-01-05"] in (1, 2)
 
 
+def test_weekly_stream_deals_the_rows_of_a_file_over_all_cores(spark, sf001, capsys, monkeypatch):
+    monkeypatch.setattr(jobs, "_run", lambda writer, *_: writer._df.explain())
+    stream = jobs.table_stream(spark, sf001, "skill_mentions", schemas.SKILL_MENTIONS)
+    jobs.weekly_counts_stream(stream, spark.read.parquet(f"{sf001}/skill_terms.parquet"), "unused", "unused")
+    assert f"RoundRobinPartitioning({spark.sparkContext.defaultParallelism})" in capsys.readouterr().out
+
+
 def test_late_rows_flagged(spark):
     import datetime as dt
 
