@@ -383,3 +383,14 @@ def test_one_row_group_in_many_splits_is_parsed_by_all_cores(spark, tmp_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(tasks) == cores and sum(n for _, n in tasks) == 2000
+
+
+def test_streamed_pages_of_one_row_group_are_parsed_by_all_cores(spark, tmp_dir):
+    pages = spark.range(200).selectExpr("id AS page_id", "'<p>' AS html").coalesce(1)
+    pages.write.parquet(f"{tmp_dir}/pages")
+    tasks = []
+    stream = page_scan.spread_for_parsing(spark.readStream.schema(pages.schema).parquet(f"{tmp_dir}/pages"))
+    writer = stream.withColumn("task", F.spark_partition_id()).writeStream.option("checkpointLocation", f"{tmp_dir}/ckpt")
+    writer.foreachBatch(lambda batch, number: tasks.append(batch.select("task").distinct().count())).trigger(
+        availableNow=True).start().awaitTermination()
+    assert tasks == [spark.sparkContext.defaultParallelism]
