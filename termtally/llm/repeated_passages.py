@@ -17,11 +17,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termtally.workspace import materialize
-
 from .batches import map_texts
 
 #: A chunk ends after a byte where these bits of the hash are zero: after 32 bytes on average.
@@ -71,28 +69,35 @@ def chunk_starts(text: bytes) -> np.ndarray:
 
 
 def chunks(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key, span (first byte in the upper and length in the lower 32 bits) and digest."""
+    """doc_id, text_key, span (first byte in the upper and length in the lower 32 bits), again and digest.
+
+    ``again`` marks chunks that the same document, or an earlier one of the same batch, had
+    before.  They are repeats for certain and need not be compared any more, so they have their
+    doc_id for a digest: a passage in very many documents meets once for each batch only.
+    """
 
     def work():
-        def do(keys: list, texts: list) -> list[list]:
-            out: list[list] = [[], [], [], []]
-            for key, t in zip(keys, texts):
-                if not t or key["doc_id"] is None:
-                    continue
+        def do(keys: list, texts: list) -> list[np.ndarray]:
+            documents = {(k["doc_id"], k["text_key"]): t for k, t in zip(keys, texts) if t and k["doc_id"] is not None}
+            spans, found = [np.zeros(0, np.int64)], []
+            for document in sorted(documents):
+                t = documents[document]
                 starts = chunk_starts(t)
                 stops = np.append(starts[1:], len(t))
-                bounds = list(zip(starts.tolist(), stops.tolist()))
-                digests = np.array([xxhash.xxh3_64_intdigest(t[a:b].rstrip()) for a, b in bounds], np.uint64)
-                out[0] += [key["doc_id"]] * len(bounds)
-                out[1] += [key["text_key"]] * len(bounds)
-                out[2] += (starts << 32 | stops - starts).tolist()
-                out[3] += digests.view(np.int64).tolist()
-            return out
+                found += [xxhash.xxh3_64_intdigest(t[a:b].rstrip()) for a, b in zip(starts.tolist(), stops.tolist())]
+                spans.append(starts << 32 | stops - starts)
+            digests = np.array(found, np.uint64).view(np.int64)
+            again = np.ones(len(digests), bool)
+            again[np.unique(digests, return_index=True)[1]] = False
+            sizes = [len(x) for x in spans[1:]]
+            doc_ids, text_keys = (np.repeat(np.array([d[i] for d in sorted(documents)], np.int64), sizes) for i in (0, 1))
+            return [doc_ids, text_keys, np.concatenate(spans), np.where(again, doc_ids, digests), again]
 
         return do
 
     keyed = docs.select(F.struct("doc_id", _text_key().alias("text_key")).alias("key"), "text")
-    return map_texts(keyed, work, "doc_id bigint, text_key bigint, span bigint, digest bigint", "key", as_bytes=True)
+    schema = "doc_id bigint, text_key bigint, span bigint, digest bigint, again boolean"
+    return map_texts(keyed, work, schema, "key", as_bytes=True)
 
 
 def _text_key() -> Column:
@@ -101,33 +106,24 @@ def _text_key() -> Column:
 
 
 def repeats(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key and the repeated chunks: (span, digest, whether this document is their first).
+    """doc_id, text_key and the spans of the chunks that were there before.
 
-    Texts are cut once and their chunks stored.  Occurrences are counted before the shuffle and
-    the repeated digests stored too, so that the join with them can split a passage in very many
-    documents over tasks.  Only repeated chunks are gathered by document.  Equal rows bring
-    equal chunks, which are gathered once.
+    Texts are cut once, and their chunks meet in one shuffle by digest.  Only the spans of
+    repeats go on to their document.  Equal rows bring equal spans, which are gathered once.
     """
-    cut = materialize(chunks(docs))
     document = F.struct("doc_id", "text_key")
-    often = materialize(
-        cut.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(document).alias("first")).where("n > 1").drop("n")
-    )
-    found = cut.join(often, "digest")
-    return found.groupBy("doc_id", "text_key").agg(
-        F.collect_set(F.struct("span", "digest", (document == F.col("first")).alias("own"))).alias("chunks")
-    )
+    first = F.min(document).over(Window.partitionBy("digest", "again"))
+    found = chunks(docs).withColumn("first", first).where(F.col("again") | (document != F.col("first")))
+    by_document = found.select("doc_id", "text_key", "span").repartition("doc_id", "text_key")
+    return by_document.groupBy("doc_id", "text_key").agg(F.collect_set("span").alias("chunks"))
 
 
-def removable(chunks: list[dict], min_bytes: int) -> list[tuple[int, int]]:
-    """Bounds of the passages to remove from one document, in order."""
+def removable(chunks: list[int], min_bytes: int) -> list[tuple[int, int]]:
+    """Bounds of the passages to remove from one document, in order, by the spans of its repeats."""
     spans: list[list[int]] = []
-    seen = set()
-    for c in sorted(chunks, key=lambda c: c["span"]):
-        start, size = c["span"] >> 32, c["span"] & 0xFFFFFFFF
-        if c["own"] and c["digest"] not in seen:  # its first occurrence anywhere
-            seen.add(c["digest"])
-        elif spans and spans[-1][1] == start:
+    for span in sorted(chunks):
+        start, size = span >> 32, span & 0xFFFFFFFF
+        if spans and spans[-1][1] == start:
             spans[-1][1] += size
         else:
             spans.append([start, start + size])

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from termtally.llm import (
+    batches,
     benchmark_overlap,
     bloom_model,
     page_text,
@@ -149,6 +150,34 @@ def test_rows_that_share_an_id_keep_one_occurrence(spark):
     assert all(any(t.startswith(start) for t in left) for start in (one, other))
 
 
+def test_repeats_equal_plain_ones_and_no_chunks_are_stored(spark, monkeypatch):
+    monkeypatch.setattr(batches, "SLICE_ROWS", 4)
+    rng = random.Random(8)
+    passages = [" ".join("".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(40)) for _ in range(30)]
+    rows = [(i, " ".join([passages[0], *rng.choices(passages, k=3), f"{i} {rng.random()}"])) for i in range(40)]
+    rng.shuffle(rows)
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    size = lambda: sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+    before = size()
+    table = spark.createDataFrame([*rows, rows[5], rows[5]], "doc_id long, text string").repartition(3)
+    got = repeated_passages.without_repeats(table).collect()
+    assert size() == before and len(got) == 42
+    seen, left = set(), {}
+    for i, t in sorted(rows):
+        raw = t.encode()
+        bounds = [*repeated_passages.chunk_starts(raw).tolist(), len(raw)]
+        runs = [[]]  # neighbouring chunks that were there before
+        kept = bytearray(raw)
+        for a, b in zip(bounds, bounds[1:]):
+            chunk = raw[a:b].rstrip()
+            runs = [*runs[:-1], [*runs[-1], (a, b)]] if chunk in seen else [*runs, []]
+            seen.add(chunk)
+        for run in reversed([r for r in runs if r and r[-1][1] - r[0][0] >= repeated_passages.MIN_BYTES]):
+            del kept[run[0][0] : run[-1][1]]
+        left[i] = kept.decode()
+    assert all(r.text == left[r.doc_id] for r in got) and sum(r.n_removed > 0 for r in got) >= 39
+
+
 def test_token_files_hold_every_document(spark, docs, empty, texts, tmp_path):
     from tokenizers import Tokenizer
 
