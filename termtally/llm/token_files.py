@@ -21,6 +21,8 @@ import json
 import os
 import re
 import struct
+import sys
+import types
 import unicodedata
 import uuid
 import zlib
@@ -46,7 +48,7 @@ END = 0
 #: Documents that the dictionary is trained on, how many ids of each, and its size in bytes.
 SAMPLE, SAMPLE_IDS, DICTIONARY_BYTES = 1000, 2000, 65536
 LEVEL = 3
-#: How byte-level tokenizers cut a text into words, and words that a task remembers at most.
+#: How byte-level tokenizers cut a text into words, and words that a process remembers at most.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 REMEMBERED = 500_000
 
@@ -82,13 +84,6 @@ def _plain_words() -> re.Pattern:
     )
 
 
-@functools.cache
-def _new_characters() -> re.Pattern:
-    """Characters without a kind in this Python's Unicode tables; others may know them already."""
-    every = "".join("x" if unicodedata.category(chr(c)) == "Cn" else " " for c in range(0x110000))
-    return re.compile("[" + "".join(rf"\U{m.start():08x}-\U{m.end() - 1:08x}" for m in re.finditer("x+", every)) + "]")
-
-
 def words_of(text: str) -> list[str]:
     """The words that a byte-level tokenizer cuts a text into."""
     plain = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
@@ -99,7 +94,7 @@ class Encoder:
     """Ids of texts by a tokenizer file's content, as the smallest numbers that hold them.
 
     A byte-level tokenizer encodes each word by itself, so its model is asked once for each
-    word, and a task remembers the answers; other kinds get whole texts, as do texts with
+    word, and its answers are remembered; other kinds get whole texts, as do texts with
     characters too new to be sure where words end.  Added tokens, such as
     <|endoftext|>, have their own id wherever a text holds them, and words end there.
     """
@@ -122,10 +117,20 @@ class Encoder:
         longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
         self.cuts = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self.end = np.array([END], self.type).tobytes()
+        self.known = set(map(chr, range(128)))
+
+    def knows_characters(self, text: str) -> bool:
+        """Whether this Python's Unicode tables have a kind for every character of a text.
+
+        Other tables may know the kind of newer ones already.  Each character is looked up once.
+        """
+        fresh = set(text) - self.known
+        self.known.update(c for c in fresh if unicodedata.category(c) != "Cn")
+        return fresh <= self.known
 
     def ids(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         for t in texts:
-            if self.by_word and (not t or t.isascii() or not _new_characters().search(t)):
+            if self.by_word and (not t or t.isascii() or self.knows_characters(t)):
                 if len(self.words) > REMEMBERED:
                     self.words.clear()
                 found = b"".join([
@@ -159,13 +164,25 @@ class _Words(dict):
         return found
 
 
+def shared_encoder(tokenizer: str) -> Encoder:
+    """One encoder for all tasks of a Python process, so that they share the words it remembers.
+
+    This package is sent to the executors with each task and has new globals there, so the
+    encoder is kept in a module of its own.
+    """
+    kept = sys.modules.setdefault("termtally_encoder", types.ModuleType("termtally_encoder"))
+    if getattr(kept, "tokenizer", None) != tokenizer:
+        kept.encoder, kept.tokenizer = Encoder(tokenizer), tokenizer
+    return kept.encoder
+
+
 def trained_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """A dictionary from serialised ids of a bounded sample of the documents, chosen by hash."""
     picked = docs.where("doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE)
 
     @F.arrow_udf("binary")
     def serialised(texts: pa.Array) -> pa.Array:
-        return pa.array([x[:SAMPLE_IDS].tobytes() for x in Encoder(tokenizer).ids(texts.to_pylist())], pa.binary())
+        return pa.array([x[:SAMPLE_IDS].tobytes() for x in shared_encoder(tokenizer).ids(texts.to_pylist())], pa.binary())
 
     rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id", "left_semi").limit(SAMPLE)
     samples = [r[0] for r in rows.select(serialised("text")).collect()]
@@ -198,7 +215,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str) -> DataFrame
             return
         from pyspark import TaskContext
 
-        encoder = Encoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         press = zstandard.ZstdCompressor(LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary))
         name = f"{uuid.uuid4().hex}.tokens"
         target, at = opened(folder)

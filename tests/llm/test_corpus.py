@@ -250,6 +250,22 @@ def test_token_files_open_hadoop_paths_and_know_new_characters():
         assert next(encoder.ids([t])).tolist() == library.encode(t, add_special_tokens=False).ids + [0]
 
 
+def test_each_character_is_looked_up_once(monkeypatch):
+    looked_up, category = [], token_files.unicodedata.category
+    encoder = token_files.Encoder(open(f"{TOKENIZERS}/byte_bpe_50k.json", encoding="utf-8").read())
+    next(encoder.ids(["é"]))
+    monkeypatch.setattr(token_files, "unicodedata", type("Tables", (), {"category": lambda c: looked_up.append(c) or category(c)}))
+    assert encoder.knows_characters("é ñandú 漢字 漢") and not encoder.knows_characters("漢\u0378")
+    list(encoder.ids(["ñandú 漢字" * 50, "字é"]))
+    assert sorted(looked_up) == sorted("ñú漢字\u0378")
+
+
+def test_tasks_of_a_process_share_an_encoder():
+    first = open(f"{TOKENIZERS}/byte_bpe_50k.json", encoding="utf-8").read()
+    encoder = token_files.shared_encoder(first)
+    assert token_files.shared_encoder(first) is encoder and token_files.shared_encoder(f"{first} ") is not encoder
+
+
 def test_pseudonyms_keep_format_and_links(docs, empty):
     names = pseudonyms.Pseudonyms(b"key")
     for n in (2, 3, 97, 1000):
