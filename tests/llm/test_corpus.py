@@ -435,6 +435,22 @@ def test_pieces_equal_the_library(docs, empty, texts):
         assert got[i].n_tokens == len(ids) and got[i].ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert got[i].decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
     assert piece_codec.piece_codes(empty, file).count() == 0
+    for r in piece_codec.piece_codes(docs.where("doc_id is not null"), file, with_ids=True).collect():
+        assert r.ids == library.encode(texts[r.doc_id] or "") + [2]
+
+
+def test_pieces_of_a_word_are_searched_once():
+    with open(f"{TOKENIZERS}/piece_bpe_32k.model", "rb") as f:
+        encoder = piece_codec.PieceEncoder(f.read())
+    searched, run = [], encoder.run
+    encoder.run = lambda text: searched.append(text) or run(text)
+    text = " ".join(f"stones{a}{b}" for a in ",.;:!?" for b in ",.;:!?")
+    assert encoder.encode(text)[0] == encoder.processor.encode(text) + [2]
+    assert sum("stones" in t for t in searched) == 1
+    pieces = random.Random(11).choices(sorted(encoder.text_of), k=20_000)
+    for a, b in zip(pieces, pieces[1:]):
+        if encoder.characters.issuperset(both := encoder.text_of[a] + encoder.text_of[b]):
+            assert encoder.stay_apart(a, b) == (encoder.merged(both) == [a, b])
 
 
 def test_benchmark_words_are_found_exactly(spark, docs, empty, texts):
