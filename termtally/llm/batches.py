@@ -54,6 +54,7 @@ def map_texts(
     arrow = to_arrow_schema(kinds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this process left
         do = work()
         for batch in batches:
             for part in slices(batch):

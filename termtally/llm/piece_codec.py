@@ -36,8 +36,9 @@ from pyspark.sql import DataFrame
 from .batches import map_texts
 
 SPACE = "▁"
-#: Words and pairs that a process remembers before it starts anew.
-REMEMBERED = 400_000
+#: Words and pairs that a process remembers before it starts anew.  A Python dictionary takes
+#: twice the memory from 174,763 entries on.
+REMEMBERED = 170_000
 #: Longest word that is remembered, in characters.
 REMEMBERED_LENGTH = 64
 NEVER = float("-inf")
@@ -295,7 +296,7 @@ def piece_codes(docs: DataFrame, model_file: str, with_ids: bool = False) -> Dat
                 out[2].append(hashlib.sha256(decimals.encode()).hexdigest())
                 out[3].append(hashlib.sha256(decoded.encode()).hexdigest())
                 if with_ids:
-                    out[4].append(ids)
+                    out[4].append(np.array(ids, np.int32))
             return out
 
         return do

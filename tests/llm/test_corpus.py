@@ -9,6 +9,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -439,6 +440,24 @@ def test_pieces_equal_the_library(docs, empty, texts):
         assert r.ids == library.encode(texts[r.doc_id] or "") + [2]
 
 
+def test_remembered_pieces_take_little_memory():
+    with open(f"{TOKENIZERS}/piece_bpe_32k.model", "rb") as f:
+        model = f.read()
+    encoder = piece_codec.shared_encoder(model)
+    assert piece_codec.shared_encoder(bytes(bytearray(model))) is encoder
+    rng = random.Random(10)
+    words = [" ".join("".join(rng.choices("aeinorst", k=9)) for _ in range(100)) for _ in range(400)]
+    for t in words:  # pairs of pieces are known from now on
+        encoder.encode(t)
+    encoder.words = {}
+    tracemalloc.start()
+    for t in words:
+        encoder.encode(t)
+    size = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert size < 260 * len(encoder.words)
+
+
 def test_pieces_of_a_word_are_searched_once():
     with open(f"{TOKENIZERS}/piece_bpe_32k.model", "rb") as f:
         encoder = piece_codec.PieceEncoder(f.read())
