skill_pairs: add up pairs by category before they are shuffled

Symptom: skill_pairs shuffled about seventeen times the size of its input.
Evidence: over 10 MB of mentions it wrote 180 MB and read 216 MB. The terms of each posting were made twice and shuffled again for a join with themselves, and 3.4 million partly counted pairs followed, as every task had postings of all categories.
Fix: send the terms once more, in ranges of category and URL, and form the pairs within each posting there. A task has few categories, so most pairs are added up before they are shuffled.
Effect: at 1 GB of input CPU 504 -> 364 s, shuffle 1.82 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 2482 -> 1458 s, shuffle 13.29 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 38 -> 32 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 481 -> 346 s, shuffle 1.60 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 369 -> 201 MB.

@@ -115,19 +115,17 @@ def skill_pairs(matched: DataFrame) -> DataFrame:
 
     Pairs are formed only inside one posting's distinct kept terms, so a posting
     contributes at most (vocabulary size)^2 / 2 pairs however many rows it has.
+    Postings are dealt out in ranges of categories: a task has few categories, meets the
+    same pairs again and again, and adds them up before they are shuffled.  A large category
+    is divided between tasks by URL.
     """
-    terms = posting_terms(matched)
-    a = terms.select("job_category", "posting_url", F.col("skill").alias("skill_a"))
-    b = terms.select(
-        F.col("job_category").alias("__cat"), F.col("posting_url").alias("__url"), F.col("skill").alias("skill_b")
-    )
-    cond = (
-        a["job_category"].eqNullSafe(b["__cat"])
-        & (a["posting_url"] == b["__url"])
-        & (a["skill_a"] < b["skill_b"])
-    )
+    terms = posting_terms(matched).where(F.col("posting_url").isNotNull())
+    by_category = terms.repartitionByRange("job_category", "posting_url")
+    postings = by_category.groupBy("job_category", "posting_url").agg(F.collect_list("skill").alias("skills"))
     return (
-        a.join(b, cond, "inner")
+        postings.select("job_category", "skills", F.explode("skills").alias("skill_a"))
+        .select("job_category", "skill_a", F.explode("skills").alias("skill_b"))
+        .where("skill_a < skill_b")
         .groupBy("job_category", "skill_a", "skill_b")
         .agg(F.count(F.lit(1)).alias("n_postings"))
     )

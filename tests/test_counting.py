@@ -75,6 +75,21 @@ def test_laws_order_and_repeated_terms(small, spark):
     assert bag(counting.count_terms(tokens.matched_mentions(shuffled, doubled)).collect()) == base
 
 
+def test_pairs_of_odd_rows(spark):
+    postings = [("a", "/1", "XYZ"), ("a", "/2", "ZYX"), ("a", "/3", "X"), ("a", None, "XY"), (None, "/1", "XY"), (None, None, "XY"), ("b", "/1", "Z"), ("", "/1", "XZ")]
+    rows = [(c, url, skill) for c, url, skills in postings for skill in skills * 2]
+    matched = spark.createDataFrame(rows, "job_category string, posting_url string, skill string").repartition(3)
+    got = counting.skill_pairs(matched)
+    assert bag(got.collect()) == bag([("a", "X", "Y", 2), ("a", "X", "Z", 2), ("a", "Y", "Z", 2), (None, "X", "Y", 1), ("", "X", "Z", 1)])
+    assert counting.skill_pairs(matched.limit(0)).collect() == []
+
+
+def test_pairs_are_added_up_by_category_before_their_shuffle(spark, sf001):
+    plan = analysis.skill_pairs(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange rangepartitioning(job_category" in plan
+    assert plan.count("FileScan") == 2  # the mentions and the vocabulary, each once
+
+
 @pytest.mark.parametrize("name", [
     "term_counts", "top_terms_by_category", "sorted_counts", "term_share", "category_totals",
     "skill_category_spread", "weekly_term_counts", "skill_posting_frequency", "skill_pairs", "skill_trends",
