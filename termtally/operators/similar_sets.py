reposted_jobs: order skills by rows, without a shuffle of all postings

Symptom: reposted_jobs shuffled many times the size of its input.
Evidence: over ten times the stored partner feed it wrote 86 MB and read 96 MB. 10 MB of that were the distinct skills of all postings, made only to put skills in order of frequency, then made again for the sets.
Fix: order skills by their number of rows, which is added up before the shuffle. Any order that all sets share finds the same similar sets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 578 -> 465 s, shuffle 1.19 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.02 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 1650 -> 1133 s, shuffle 8.51 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.12 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 527 -> 416 s, shuffle 1.19 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.02 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -26,10 +26,13 @@ LARGE_SET = 20
 
 
 def collect_sets(members: DataFrame, key: str, item: str) -> DataFrame:
-    """(key, items): the distinct items of each key as an array, rarest first."""
-    distinct = members.select(F.col(key).alias("key"), F.col(item).alias("item")).distinct()
-    frequency = distinct.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    ranked = distinct.join(bounded_broadcast(materialize(frequency)), "item")
+    """(key, items): the distinct items of each key as an array, those with the fewest rows first.
+
+    Any order that all sets share will do; one by rows needs no distinct members to count.
+    """
+    named = members.select(F.col(key).alias("key"), F.col(item).alias("item"))
+    frequency = named.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    ranked = named.distinct().join(bounded_broadcast(materialize(frequency)), "item")
     return ranked.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("n", "item"))).alias("all")).select(
         "key", F.transform("all", lambda x: x["item"]).alias("items")
     )

@@ -51,6 +51,12 @@ def test_similar_pairs_equal_all_pairs(spark, share):
     assert len(got) == len(want) and set(map(tuple, got)) == want and (want or share == 1)
 
 
+def test_sets_share_an_order_by_rows(spark):
+    rows = [("a", "x")] * 3 + [("a", "y"), ("b", "y"), ("a", "z"), ("b", None), (None, "z"), (None, "x")]
+    got = similar_sets.collect_sets(spark.createDataFrame(rows, "key string, item string"), "key", "item").collect()
+    assert bag(got) == bag([("a", ["y", "z", "x"]), ("b", ["y"]), (None, ["z", "x"])])
+
+
 def test_sets_with_the_same_rare_items_only_do_not_meet(spark):
     sets = {f"s{i}": ["x", "y", *(f"{i}-{n}" for n in range(4))] for i in range(300)}
     sets |= {f"s{i}x": sets[f"s{i}"][:-1] for i in range(0, 300, 50)}
