reposted_jobs: compare and link sets of skills by numbers

Symptom: reposted_jobs still wrote 76 MB and read 86 MB of shuffle over ten times the stored partner feed.
Evidence: each way to leave out skills, each similar pair and each round of linking jobs carried the URLs of postings.
Fix: number the distinct sets, compare and link them by number, and name a job after its smallest posting at the end, where its postings are counted anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 578 -> 465 s, shuffle 1.19 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.02 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 1650 -> 1133 s, shuffle 8.51 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.12 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 527 -> 416 s, shuffle 1.19 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.02 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -94,7 +94,8 @@ def reposted(members: DataFrame, posting: str, board: Column, item: str, min_ite
     ``members`` has a row for each item of a posting.  Postings with equal items are one set
     first, so many copies are no burden.  A set takes part in a job if its postings, or those
     of a similar set together with them, lie on two boards; sets that match directly or through
-    others are one job, named after its smallest posting.
+    others are one job, named after its smallest posting.  Sets are compared and linked by
+    numbers, which are shorter than the names of postings.
     """
     if min_items * share <= 1:
         raise ValueError("sets this small may be similar and share one item only; raise min_items or share")
@@ -102,16 +103,19 @@ def reposted(members: DataFrame, posting: str, board: Column, item: str, min_ite
         collect_sets(members, posting, item).where(F.size("items") >= min_items).select(F.col("key").alias(posting), "items", board.alias("board"))
     )
     sets = materialize(
-        postings.groupBy("items").agg(F.min(posting).alias("key"), F.min("board").alias("first"), F.max("board").alias("last"))
+        postings.where(F.col(posting).isNotNull()).groupBy("items").agg(F.min("board").alias("first"), F.max("board").alias("last"))
+        .withColumn("key", F.monotonically_increasing_id())
     )
     boards = lambda side: sets.select(F.col("key").alias(side), F.col("first").alias(f"first_{side}"), F.col("last").alias(f"last_{side}"))
-    across = similar_pairs(sets, share).join(boards("a"), "a").join(boards("b"), "b").where(
+    across = similar_pairs(sets.select("key", "items"), share).join(boards("a"), "a").join(boards("b"), "b").where(
         F.least("first_a", "first_b") != F.greatest("last_a", "last_b")
     )
     alone = sets.where("first != last").select(F.col("key").alias("node"), F.col("key").alias("component"))
-    found = components(across.select("a", "b")).unionByName(alone).groupBy("node").agg(F.min("component").alias("job_id"))
-    jobs = sets.join(found, sets["key"] == found["node"]).select("items", "job_id")
-    placed = materialize(postings.join(materialize(jobs), "items").select(posting, "board", "job_id"))
-    per_board = placed.groupBy("job_id", "board").agg(F.count(F.lit(1)).alias("n"))
-    sizes = materialize(per_board.groupBy("job_id").agg(F.sum("n").alias("n_postings"), F.count(F.lit(1)).alias("n_boards")))
-    return placed.join(sizes, "job_id").select(posting, "job_id", "n_postings", "n_boards")
+    found = components(across.select("a", "b")).unionByName(alone).groupBy("node").agg(F.min("component").alias("job"))
+    jobs = sets.join(found, sets["key"] == found["node"]).select("items", "job")
+    placed = materialize(postings.join(materialize(jobs), "items").select(posting, "board", "job"))
+    per_board = placed.groupBy("job", "board").agg(F.min(posting).alias("smallest"), F.count(F.lit(1)).alias("n"))
+    named = materialize(per_board.groupBy("job").agg(
+        F.min("smallest").alias("job_id"), F.sum("n").alias("n_postings"), F.count(F.lit(1)).alias("n_boards")
+    ))
+    return placed.join(named, "job").select(posting, "job_id", "n_postings", "n_boards")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import bag
-from termtally.operators import asof, breaks, bundles, families, similar_sets
+from termtally.operators import asof, breaks, bundles, components, families, similar_sets
 from termtally.plans import crawling, partners
 
 
@@ -81,6 +81,16 @@ def test_copies_on_one_board_are_no_repost(spark):
         similar_sets.reposted(members, "url", F.col("key"), "item", 1, 0.8)
 
 
+def test_jobs_are_linked_by_numbers_and_named_after_postings(spark, monkeypatch):
+    linked = []
+    monkeypatch.setattr(similar_sets, "components", lambda links: linked.append(links) or components.components(links))
+    jobs = {"z/1": "abcdef", "y/1": "abcde", "x/9": "abcdefg", "w/1": "vwxyz", None: "vwxyz", "v/1": "vwxyzu", "u/1": "klmno", "u/2": "klmno"}
+    members = spark.createDataFrame([(url, item) for url, items in jobs.items() for item in items], "url string, item string")
+    got = similar_sets.reposted(members, "url", F.split_part("key", F.lit("/"), F.lit(1)), "item", 5, 0.8).collect()
+    assert bag(got) == bag([(url, "x/9", 3, 3) for url in ("x/9", "y/1", "z/1")] + [(url, "v/1", 3, 3) for url in ("v/1", "w/1", None)])
+    assert [kind for _, kind in linked[0].dtypes] == ["bigint", "bigint"]
+
+
 def test_bundles_equal_counting_all_subsets(spark):
     rng = random.Random(6)
     baskets = {(g, k): set(rng.sample("abcdefg", rng.randint(1, 6))) for g in (None, "", "x") for k in range(25)}
